@@ -75,6 +75,7 @@ def asof_join(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[str],
     """
     nk = len(fact_keys)
     keys = _keys(nk)
+    facts = facts.drop(*[c for c in select if c in facts.columns])
     payload = F.struct(*[F.col(src).alias(name) for name, src in select.items()])
     q = (quotes.where(_not_null(list(quote_keys) + [quote_ts, quote_id]))
          .select(*[F.col(c).alias(k) for c, k in zip(quote_keys, keys)],

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import exact_gbp, exact_sum, rate_or_one
 from tidemark.operators.asof import asof_join, asof_join_visible, latest_per_key
 from tidemark.sources.tables import (
-    gbp_quotes, is_target, read_rates, reduced_rates, reduced_transactions)
+    REDUCED_FEEDS_SQL, gbp_quotes, is_target, read_rates, reduced_rates, reduced_transactions)
 
 TARGET = "GBP"
 
@@ -143,7 +143,7 @@ def spend_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_rate_per_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction with the newest GBP quote of its currency and its
     exact converted amount."""
-    facts = reduced_transactions(spark, source_dir)
+    facts = reduced_transactions(spark, source_dir).drop("er_id")
     latest = latest_rates(reduced_rates(spark, source_dir))
     rated = facts.join(latest, facts["currency"] == latest["from_currency"], "left")
     return rated.select("id", "user_id", "currency", "amount", "er_id", "rate",
@@ -262,3 +262,115 @@ def spend_variant_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
             .withColumn("variants_agree", F.size(F.array_distinct(F.array(
                 *[F.coalesce(F.col(v).cast("string"), F.lit("null")) for v in variants]))) == 1)
             .orderBy(F.asc_nulls_last("user_id")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw feeds (views ``transactions`` and
+# ``exchange_rates``) that state what each job returns; tests compare them.
+# ``t``/``r`` are the reduced feeds, ``g`` the GBP quotes with ties reduced to
+# the greatest id, ``l`` the newest GBP quote per currency.
+
+SPEND_ASOF_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.user_id, SUM(CAST(t.amount AS DECIMAL(28,4)) * COALESCE(g.rate, 1)) AS total_spent_gbp
+FROM t ASOF LEFT JOIN g ON t.currency = g.from_currency AND t.ts >= g.ts
+GROUP BY t.user_id ORDER BY t.user_id NULLS LAST
+"""
+
+ASOF_RATE_PER_TRANSACTION_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.id, t.user_id, t.currency, t.amount, g.id AS er_id, g.rate,
+       CAST(t.amount AS DECIMAL(28,4)) * COALESCE(g.rate, 1) AS amount_gbp
+FROM t ASOF LEFT JOIN g ON t.currency = g.from_currency AND t.ts >= g.ts
+"""
+
+SPEND_ASOF_BY_USER_CURRENCY_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.user_id, t.currency, SUM(CAST(t.amount AS DECIMAL(28,4)) * COALESCE(g.rate, 1)) AS total_spent_gbp
+FROM t ASOF LEFT JOIN g ON t.currency = g.from_currency AND t.ts >= g.ts
+GROUP BY t.user_id, t.currency
+"""
+
+SPEND_ASOF_DAILY_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.user_id, CAST(t.ts AS DATE) AS day,
+       SUM(CAST(t.amount AS DECIMAL(28,4)) * COALESCE(g.rate, 1)) AS total_spent_gbp
+FROM t ASOF LEFT JOIN g ON t.currency = g.from_currency AND t.ts >= g.ts
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""
+
+SPEND_ASOF_DROP_UNQUOTED_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.user_id, SUM(CAST(t.amount AS DECIMAL(28,4)) * COALESCE(g.rate, 1)) AS total_spent_gbp
+FROM t ASOF LEFT JOIN g ON t.currency = g.from_currency AND t.ts >= g.ts
+WHERE g.id IS NOT NULL OR t.currency = 'GBP'
+GROUP BY t.user_id ORDER BY t.user_id NULLS LAST
+"""
+
+SPEND_ASOF_DISTINCT_ON_SQL = REDUCED_FEEDS_SQL + """,
+k AS (SELECT * FROM t QUALIFY row_number() OVER (
+        PARTITION BY ts, currency ORDER BY user_id NULLS LAST, amount NULLS LAST, id) = 1)
+SELECT k.user_id, SUM(CAST(k.amount AS DECIMAL(28,4)) * COALESCE(g.rate, 1)) AS total_spent_gbp
+FROM k ASOF LEFT JOIN g ON k.currency = g.from_currency AND k.ts >= g.ts
+GROUP BY k.user_id ORDER BY k.user_id NULLS LAST
+"""
+
+SPEND_ASOF_UNION_SQL = REDUCED_FEEDS_SQL + """,
+d AS (SELECT DISTINCT user_id, currency, amount, ts FROM t),
+b1 AS (SELECT d.user_id, CAST(d.amount AS DECIMAL(28,4)) * g.rate AS gbp
+       FROM d ASOF JOIN g ON d.currency = g.from_currency AND d.ts >= g.ts),
+b2 AS (SELECT user_id, CAST(amount AS DECIMAL(38,12)) AS gbp FROM t WHERE currency = 'GBP')
+SELECT user_id, SUM(gbp) AS total_spent_gbp
+FROM (SELECT * FROM b1 UNION ALL SELECT * FROM b2)
+GROUP BY user_id ORDER BY user_id NULLS LAST
+"""
+
+SPEND_LATEST_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.user_id, SUM(CAST(t.amount AS DECIMAL(28,4)) * COALESCE(l.rate, 1)) AS total_spent_gbp
+FROM t LEFT JOIN l ON t.currency = l.from_currency
+GROUP BY t.user_id ORDER BY t.user_id NULLS LAST
+"""
+
+LATEST_RATE_PER_TRANSACTION_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.id, t.user_id, t.currency, t.amount, l.id AS er_id, l.rate,
+       CAST(t.amount AS DECIMAL(28,4)) * COALESCE(l.rate, 1) AS amount_gbp
+FROM t LEFT JOIN l ON t.currency = l.from_currency
+"""
+
+SPEND_LATEST_MAX_JOIN_SQL = REDUCED_FEEDS_SQL + """,
+m AS (SELECT from_currency, MAX(ts) AS m_ts FROM r WHERE ts IS NOT NULL GROUP BY from_currency),
+e AS (SELECT q.from_currency, q.rate FROM r AS q JOIN m ON q.ts = m.m_ts WHERE q.to_currency = 'GBP')
+SELECT t.user_id, SUM(CAST(t.amount AS DECIMAL(28,4)) * COALESCE(e.rate, 1)) AS total_spent_gbp
+FROM t LEFT JOIN e ON t.currency = e.from_currency
+GROUP BY t.user_id ORDER BY t.user_id NULLS LAST
+"""
+
+SPEND_LATEST_DISTINCT_ON_SQL = REDUCED_FEEDS_SQL + """,
+k AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY ts, amount, currency ORDER BY id) = 1),
+lg AS (SELECT * FROM r WHERE from_currency = 'GBP'
+       QUALIFY row_number() OVER (ORDER BY ts DESC NULLS LAST, id DESC) = 1)
+SELECT k.user_id,
+       SUM(CAST(k.amount AS DECIMAL(28,4)) *
+           CASE WHEN k.currency = 'GBP' THEN COALESCE((SELECT rate FROM lg), 1)
+                ELSE COALESCE(l.rate, 1) END) AS total_spent_gbp
+FROM k LEFT JOIN l ON k.currency = l.from_currency
+WHERE k.currency = 'GBP' OR l.id IS NOT NULL
+GROUP BY k.user_id ORDER BY k.user_id NULLS LAST
+"""
+
+SPEND_BY_SUPPLIED_ER_ID_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.user_id, SUM(CAST(t.amount AS DECIMAL(28,4)) * COALESCE(r.rate, 1)) AS total_spent_gbp
+FROM t LEFT JOIN r ON t.er_id = r.id
+GROUP BY t.user_id ORDER BY t.user_id NULLS LAST
+"""
+
+# Stamp on arrival: among raw quotes loaded no later than the fact.
+ARRIVAL_STAMPS_SQL = REDUCED_FEEDS_SQL + """,
+cand AS (SELECT t.id AS tid, q.id AS qid, q.ts AS qts
+         FROM t JOIN exchange_rates AS q
+           ON q.to_currency = 'GBP' AND q.from_currency = t.currency
+          AND q.ts <= t.ts AND q.loaded_at <= t.loaded_at),
+best AS (SELECT tid, qid FROM cand QUALIFY row_number() OVER (PARTITION BY tid ORDER BY qts DESC, qid DESC) = 1),
+s AS (SELECT t.*, best.qid AS stamp FROM t LEFT JOIN best ON t.id = best.tid)
+"""
+
+SPEND_STORED_STAMPS_SQL = ARRIVAL_STAMPS_SQL + """
+SELECT s.user_id, SUM(CAST(s.amount AS DECIMAL(28,4)) * COALESCE(r.rate, 1)) AS total_spent_gbp
+FROM s LEFT JOIN r ON s.stamp = r.id
+GROUP BY s.user_id ORDER BY s.user_id NULLS LAST
+"""

@@ -96,3 +96,28 @@ def gbp_quotes(rates: DataFrame, target: str = "GBP") -> DataFrame:
 def is_target(col: Column, target: str = "GBP") -> Column:
     """True only when ``col`` equals the target code exactly (NULL gives False)."""
     return F.coalesce(col == F.lit(target), F.lit(False))
+
+
+# Reference SQL (DuckDB dialect) for the reduction above: the latest version
+# of every id, ties on loaded_at broken by the remaining columns as
+# :func:`latest_version` breaks them.  Query SQL elsewhere starts with it.
+REDUCED_FEEDS_SQL = """
+WITH t AS (
+  SELECT * FROM transactions
+  QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY loaded_at DESC, er_id DESC NULLS LAST, ts DESC NULLS LAST,
+    user_id DESC NULLS LAST, currency DESC NULLS LAST, amount DESC NULLS LAST) = 1),
+r AS (
+  SELECT * FROM exchange_rates
+  QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY loaded_at DESC, ts DESC NULLS LAST, from_currency DESC NULLS LAST,
+    to_currency DESC NULLS LAST, rate DESC NULLS LAST) = 1),
+g AS (
+  SELECT * FROM r
+  WHERE to_currency = 'GBP' AND from_currency IS NOT NULL AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY from_currency, ts ORDER BY id DESC) = 1),
+l AS (
+  SELECT * FROM r
+  WHERE to_currency = 'GBP' AND from_currency IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY from_currency ORDER BY ts DESC NULLS LAST, id DESC) = 1)
+"""
