@@ -29,6 +29,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", conf={
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tidemark-test-work-"),
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
