@@ -43,7 +43,7 @@ def already_applied(table: SnapshotTable, batch: int) -> bool:
     return batch >= 0 and last is not None and last >= batch
 
 
-def _newer_than_stored(versions: DataFrame, stored: list[DataFrame]) -> DataFrame:
+def newer_than_stored(versions: DataFrame, stored: list[DataFrame]) -> DataFrame:
     """Versions whose ``loaded_at`` is greater than every stored version of
     their id (table and quarantine alike)."""
     seen = None
@@ -78,7 +78,7 @@ def apply_rate_batch(spark: SparkSession, source_dir: str, feed_rows: DataFrame,
     if already_applied(table, batch):
         return
     versions = latest_version(feed_rows)
-    newer = _newer_than_stored(versions, [table.current(), quarantine.current()])
+    newer = newer_than_stored(versions, [table.current(), quarantine.current()])
     if newer.isEmpty():
         return
     newer = newer.checkpoint(eager=True)
@@ -95,10 +95,10 @@ def load_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     returns the same rows."""
     feed = read_rates(spark, source_dir)
     apply_rate_batch(spark, source_dir, feed)
-    return _rows_of_feed(rate_tables(spark, source_dir)[0].current(), feed)
+    return rows_of_feed(rate_tables(spark, source_dir)[0].current(), feed)
 
 
-def _rows_of_feed(table: DataFrame, feed: DataFrame) -> DataFrame:
+def rows_of_feed(table: DataFrame, feed: DataFrame) -> DataFrame:
     """Table rows whose id occurs in ``feed``: what a load of that feed wrote,
     leaving out rows other jobs appended to the same table."""
     return table.join(feed.select("id").distinct(), "id", "left_semi")
@@ -113,7 +113,7 @@ def apply_transaction_batch(spark: SparkSession, source_dir: str, feed_rows: Dat
     if already_applied(table, batch):
         return
     versions = latest_version(feed_rows)
-    newer = _newer_than_stored(versions, [table.current(), quarantine.current()])
+    newer = newer_than_stored(versions, [table.current(), quarantine.current()])
     if newer.isEmpty():
         return
     newer = newer.checkpoint(eager=True)
@@ -128,7 +128,7 @@ def load_transactions_stamped(spark: SparkSession, source_dir: str) -> DataFrame
     so a replay or a resumed run adds no row and changes no stamp."""
     feed = read_transactions(spark, source_dir)
     apply_transaction_batch(spark, source_dir, feed, read_rates(spark, source_dir))
-    return _rows_of_feed(transaction_tables(spark, source_dir)[0].current(), feed)
+    return rows_of_feed(transaction_tables(spark, source_dir)[0].current(), feed)
 
 
 # ---------------------------------------------------------------- reference SQL
