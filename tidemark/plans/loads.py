@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import varchar_cut, varchar_fits
+from tidemark.operators.asof import asof_join
 from tidemark.operators.snapshots import SnapshotTable, upsert
-from tidemark.plans.spend import stamp_on_arrival
+from tidemark.plans.spend import ARRIVAL_STAMPS_SQL, stamp_on_arrival
 from tidemark.sources.tables import (
     REDUCED_FEEDS_SQL, RATES_SCHEMA, TRANSACTIONS_SCHEMA, latest_version, read_rates,
     read_transactions)
@@ -156,3 +157,43 @@ best AS (SELECT tid, qid FROM cand QUALIFY row_number() OVER (PARTITION BY tid O
 SELECT c.id, best.qid AS er_id, c.ts, c.user_id, c.currency, c.amount, c.loaded_at
 FROM c LEFT JOIN best ON c.id = best.tid
 """
+
+
+def backfill_er_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restamp every transaction with the GBP quote in force using all quotes
+    now known, update the stored ids of the typed table in place, and report
+    ``id, old_er_id, new_er_id`` for the rows whose stamp changes.
+
+    ``old_er_id`` is the arrival stamp (quotes loaded no later than the
+    fact), ``new_er_id`` the plain as-of over every quote.  Only changed rows
+    are rewritten with a new id; all other stored rows keep their values.
+    """
+    facts = latest_version(read_transactions(spark, source_dir))
+    rates = read_rates(spark, source_dir)
+    gbp = rates.where(F.col("to_currency") == "GBP")
+    old = stamp_on_arrival(facts.select("id", "ts", "currency", "loaded_at"), rates)
+    new = asof_join(old, gbp, ["currency"], ["from_currency"], {"new_er_id": "id"})
+    changed = (new.where(~F.col("er_id").eqNullSafe(F.col("new_er_id")))
+               .select("id", F.col("er_id").alias("old_er_id"), "new_er_id")
+               .checkpoint(eager=True))
+    table, _ = transaction_tables(spark, source_dir)
+    if not table.exists():
+        apply_transaction_batch(spark, source_dir, read_transactions(spark, source_dir), rates)
+    stored = table.current()
+    upd = changed.select(F.col("id").alias("_id"), "new_er_id")
+    hit = stored.join(upd, stored["id"] == upd["_id"], "inner")
+    differs = hit.where(~F.col("er_id").eqNullSafe(F.col("new_er_id")))
+    if not differs.isEmpty():
+        rest = stored.join(upd, stored["id"] == upd["_id"], "left_anti")
+        updated = hit.withColumn("er_id", F.col("new_er_id")).select(*stored.columns)
+        table.commit(rest.unionByName(updated))
+    return changed
+
+BACKFILL_ER_IDS_SQL = ARRIVAL_STAMPS_SQL + """,
+raw_g AS (SELECT * FROM exchange_rates
+          WHERE to_currency = 'GBP' AND from_currency IS NOT NULL AND ts IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY from_currency, ts ORDER BY id DESC) = 1),
+n AS (SELECT s.id, s.stamp AS old_er_id, raw_g.id AS new_er_id
+      FROM s ASOF LEFT JOIN raw_g ON s.currency = raw_g.from_currency AND s.ts >= raw_g.ts)
+SELECT id, old_er_id, new_er_id FROM n WHERE old_er_id IS DISTINCT FROM new_er_id
+"""

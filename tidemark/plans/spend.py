@@ -18,13 +18,14 @@ aggregate, and the as-of lookups use the segmented scan of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import exact_gbp, exact_sum, rate_or_one
 from tidemark.operators.asof import asof_join, asof_join_visible, latest_per_key
 from tidemark.sources.tables import (
-    REDUCED_FEEDS_SQL, gbp_quotes, is_target, read_rates, reduced_rates, reduced_transactions)
+    REDUCED_FEEDS_SQL, gbp_quotes, is_target, latest_version, read_rates, read_transactions,
+    reduced_rates, reduced_transactions)
 
 TARGET = "GBP"
 
@@ -228,6 +229,52 @@ def _spend_by_er_id(facts: DataFrame, rates: DataFrame) -> DataFrame:
     return _total_per_user(terms.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
 
 
+def spend_running_totals_by_load_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-user GBP spend maintained one load day at a time.
+
+    Each load day upserts the facts loaded that day: a fact's latest version
+    of the day is stamped on arrival and converted, and replaces what its
+    earlier version contributed (even under another user).  One row per
+    ``(load_day, user_id)`` whose total changed that day: the day's change,
+    the running total after the day (NULL while the user has only NULL
+    amounts) and the number of facts counted.  The last row of each user
+    equals the stored-stamp total.
+    """
+    raw = read_transactions(spark, source_dir).withColumn("load_day", F.to_date("loaded_at"))
+    # Latest version of each id within each load day.
+    versions = latest_version(raw.withColumn("_key", F.struct("id", "load_day")), key="_key") \
+        .drop("_key")
+    stamped = stamp_on_arrival(versions, read_rates(spark, source_dir))
+    rates = reduced_rates(spark, source_dir).select(F.col("id").alias("r_id"), "rate")
+    with_id = stamped.where(F.col("er_id").isNotNull())
+    priced = (with_id.join(rates, with_id["er_id"] == rates["r_id"], "left").drop("r_id")
+              .unionByName(stamped.where(F.col("er_id").isNull())
+                           .withColumn("rate", F.lit(None).cast("decimal(18,8)"))))
+    valued = priced.select("id", "load_day", "user_id",
+                           exact_gbp("amount", rate_or_one("rate")).alias("gbp"))
+    prev = Window.partitionBy("id").orderBy("load_day")
+    valued = (valued.withColumn("_prev_user", F.lag("user_id").over(prev))
+              .withColumn("_prev_gbp", F.lag("gbp").over(prev))
+              .withColumn("_has_prev", F.lag(F.lit(True)).over(prev)))
+    plus = valued.select("load_day", "user_id", F.col("gbp").alias("d"),
+                         F.col("gbp").isNotNull().cast("bigint").alias("dv"),
+                         F.lit(1).cast("bigint").alias("df"))
+    minus = valued.where(F.col("_has_prev")).select(
+        "load_day", F.col("_prev_user").alias("user_id"), (-F.col("_prev_gbp")).alias("d"),
+        (-F.col("_prev_gbp").isNotNull().cast("bigint")).alias("dv"), F.lit(-1).cast("bigint").alias("df"))
+    daily = (plus.unionByName(minus).groupBy("load_day", "user_id")
+             .agg(F.sum("d").cast("decimal(38,12)").alias("day_change_gbp"),
+                  F.sum("dv").alias("_dv"), F.sum("df").alias("_df")))
+    run = Window.partitionBy("user_id").orderBy("load_day").rowsBetween(Window.unboundedPreceding, 0)
+    out = (daily.withColumn("_total", F.sum("day_change_gbp").over(run))
+           .withColumn("_valued", F.sum("_dv").over(run))
+           .withColumn("facts", F.sum("_df").over(run)))
+    return (out.select("load_day", "user_id", "day_change_gbp",
+                       F.when(F.col("_valued") > 0, F.col("_total")).cast("decimal(38,12)")
+                       .alias("total_spent_gbp"), "facts")
+            .orderBy("load_day", F.asc_nulls_last("user_id")))
+
+
 # ---------------------------------------------------------------- reconcile
 
 def spend_variant_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
