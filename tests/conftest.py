@@ -78,3 +78,22 @@ def assert_same(got: Counter, want: Counter):
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
+
+
+def write_feed(spark, folder: str, name: str, rows: list[tuple]):
+    """Write ``rows`` as the Parquet feed ``name`` under ``folder`` with the
+    feed's declared schema."""
+    from tidemark.sources.tables import SCHEMAS
+
+    df = spark.createDataFrame(rows, SCHEMAS[name])
+    df.coalesce(1).write.mode("errorifexists").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def feeds_dir(spark, rates=(), transactions=(), record_lines=(), json_uploads=()) -> str:
+    """A fresh folder holding the four feeds built from the given rows."""
+    folder = tempfile.mkdtemp(prefix="tidemark-feeds-")
+    write_feed(spark, folder, "exchange_rates", list(rates))
+    write_feed(spark, folder, "transactions", list(transactions))
+    write_feed(spark, folder, "record_lines", list(record_lines))
+    write_feed(spark, folder, "json_uploads", list(json_uploads))
+    return folder

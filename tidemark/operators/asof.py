@@ -76,7 +76,8 @@ def asof_join(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[str],
     nk = len(fact_keys)
     keys = _keys(nk)
     facts = facts.drop(*[c for c in select if c in facts.columns])
-    payload = F.struct(*[F.col(src).alias(name) for name, src in select.items()])
+    payload = F.struct(F.lit(True).alias("_hit"),
+                       *[F.col(src).alias(name) for name, src in select.items()])
     q = (quotes.where(_not_null(list(quote_keys) + [quote_ts, quote_id]))
          .select(*[F.col(c).alias(k) for c, k in zip(quote_keys, keys)],
                  F.col(quote_ts).alias("_t"), F.col(quote_id).alias("_o"),
@@ -91,12 +92,12 @@ def asof_join(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[str],
            .withColumn("_qo", F.lit(AFTER_ALL)))
     bounds = segment_boundaries([q.select("_t"), pts.select(F.col("_qt").alias("_t"))], "_t",
                                 rows_per_segment, n_segments)
-    matched = _scan(pts, q, nk, bounds).select(
-        *keys, "_qt", *[F.col(f"_match.{name}").alias(name) for name in select])
+    matched = _scan(pts, q, nk, bounds)
+    if how != "left":
+        matched = matched.where(F.col("_match._hit"))
+    matched = matched.select(*keys, "_qt", *[F.col(f"_match.{name}").alias(name) for name in select])
     cond = [facts[c] == matched[k] for c, k in zip(fact_keys, keys)] + [facts[fact_ts] == matched["_qt"]]
     joined = facts.join(matched, cond, "left" if how == "left" else "inner")
-    if how != "left":
-        joined = joined.where(F.col("_qt").isNotNull())
     return joined.drop(*keys, "_qt")
 
 
