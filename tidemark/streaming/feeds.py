@@ -23,11 +23,20 @@ from tidemark.sources.tables import SCHEMAS
 def feed_stream(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """The feed ``name`` under ``source_dir`` as a streaming DataFrame with
-    its declared schema; new files of the feed are picked up as they land."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+    its declared schema; new files of the feed are picked up as they land.
+
+    The feed is either a folder ``<name>.parquet`` of part files or single
+    ``<name>*.parquet`` files directly in ``source_dir``.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    folder = f"{source_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source_dir)
 
 
 def checkpoint_dir(spark: SparkSession, source_dir: str, job: str) -> str:
