@@ -66,12 +66,14 @@ def asof_join(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[str],
               quote_keys: Sequence[str], select: Mapping[str, str],
               fact_ts: str = "ts", quote_ts: str = "ts", quote_id: str = "id",
               how: str = "left", rows_per_segment: int = ROWS_PER_SEGMENT,
-              n_segments: int | None = None) -> DataFrame:
+              n_segments: int | None = None, size_hint: int | None = None) -> DataFrame:
     """Attach to each fact the newest quote at or before it.
 
     ``select`` maps output column names to quote columns, e.g.
     ``{"er_id": "id", "rate": "rate"}``.  ``how`` is ``"left"`` (facts without
     a quote keep NULLs) or ``"inner"``.  One output row per input fact.
+    ``size_hint`` bounds the rows of both inputs and sizes the time
+    segments without counting them.
     """
     nk = len(fact_keys)
     keys = _keys(nk)
@@ -91,7 +93,7 @@ def asof_join(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[str],
            .distinct()
            .withColumn("_qo", F.lit(AFTER_ALL)))
     bounds = segment_boundaries([q.select("_t"), pts.select(F.col("_qt").alias("_t"))], "_t",
-                                rows_per_segment, n_segments)
+                                rows_per_segment, n_segments, size_hint)
     matched = _scan(pts, q, nk, bounds)
     if how != "left":
         matched = matched.where(F.col("_match._hit"))
@@ -106,7 +108,7 @@ def asof_join_visible(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[s
                       fact_ts: str = "ts", quote_ts: str = "ts", quote_id: str = "id",
                       fact_seen: str = "loaded_at", quote_seen: str = "loaded_at",
                       lookback: int = LOOKBACK, rows_per_segment: int = ROWS_PER_SEGMENT,
-                      n_segments: int | None = None) -> DataFrame:
+                      n_segments: int | None = None, size_hint: int | None = None) -> DataFrame:
     """As-of join that only sees quotes already loaded when the fact was.
 
     A fact stamped on arrival could only use quotes whose ``quote_seen`` is at
@@ -133,7 +135,7 @@ def asof_join_visible(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[s
                    F.col(fact_ts).alias("_pt"), F.col(fact_seen).alias("_pseen"))
            .distinct())
     bounds = segment_boundaries([q.select("_t"), pts.select(F.col("_pt").alias("_t"))], "_t",
-                                rows_per_segment, n_segments)
+                                rows_per_segment, n_segments, size_hint)
     q = with_segment(q, "_t", bounds)
     cands = F.collect_list(F.struct("_t", "_o", "_seen")).over(
         Window.partitionBy(*keys, SEG).orderBy("_t", "_o").rowsBetween(-(lookback - 1), 0))

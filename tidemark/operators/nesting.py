@@ -68,12 +68,17 @@ def nest_paths(df: DataFrame, doc: Sequence[str], path: str, pos: str, leaf: str
                               F.array_join(F.transform("_parts", lambda x: x["_text"]), ","),
                               F.lit("]")).alias("_tree")))
     for k in range(depth, split_depth, -1):
-        deep = level.where(F.size("_path") == k)
-        shallow = level.where(F.size("_path") != k)
-        folded = (deep.groupBy(*doc, F.slice("_path", 1, k - 1).alias("_parent"))
-                  .agg(F.collect_list(F.concat(json_string_literal(F.element_at("_path", k)),
-                                               F.lit(":"), F.col("_tree"))).alias("_members"))
-                  .select(*doc, F.col("_parent").alias("_path"),
-                          F.concat(F.lit("{"), F.array_join("_members", ","), F.lit("}")).alias("_tree")))
-        level = shallow.unionByName(folded)
+        # One aggregate per level: rows at depth k fold into their parent;
+        # shallower rows (documents with fewer levels) pass through alone.
+        deep = F.size("_path") == k
+        member = F.when(deep, F.concat(json_string_literal(F.element_at("_path", k)),
+                                       F.lit(":"), F.col("_tree")))
+        level = (level.groupBy(*doc, F.when(deep, F.slice("_path", 1, k - 1))
+                               .otherwise(F.col("_path")).alias("_group"), deep.alias("_deep"))
+                 .agg(F.collect_list(member).alias("_members"),
+                      F.first(F.when(~deep, F.col("_tree")), ignorenulls=True).alias("_kept"))
+                 .select(*doc, F.col("_group").alias("_path"),
+                         F.when(F.col("_deep"), F.concat(F.lit("{"), F.array_join("_members", ","),
+                                                         F.lit("}")))
+                         .otherwise(F.col("_kept")).alias("_tree")))
     return level.select(*doc, F.col("_path").alias("keys"), F.col("_tree").alias("subtree"))

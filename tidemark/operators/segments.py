@@ -25,6 +25,12 @@ MAX_SEGMENTS = 20_000
 SEG = "_seg"
 
 
+def feed_rows(df: DataFrame) -> int:
+    """Row count of a feed as read from storage; for Parquet files Spark
+    answers it from the file footers without reading the data."""
+    return df.count()
+
+
 def ts_micros(c) -> Column:
     """Microseconds since the epoch of a TIMESTAMP_NTZ column."""
     c = F.col(c) if isinstance(c, str) else c
@@ -33,21 +39,24 @@ def ts_micros(c) -> Column:
 
 def segment_boundaries(frames: Sequence[DataFrame], ts_col: str,
                        rows_per_segment: int = ROWS_PER_SEGMENT,
-                       n_segments: int | None = None) -> list[int]:
+                       n_segments: int | None = None,
+                       size_hint: int | None = None) -> list[int]:
     """Quantile boundaries (epoch microseconds) that split the union of the
     ``ts_col`` values of ``frames`` into segments of bounded size.
 
-    Returns an empty list when one segment suffices.  Two small actions run:
-    a row count and, only if several segments are needed, one
-    ``percentile_approx`` aggregate whose result has ``n_segments - 1``
-    values; no table data reaches the driver.
+    The segment count is ``n_segments`` if given, else ``size_hint`` (an
+    upper bound on the rows, such as the feeds' row counts) divided by
+    ``rows_per_segment``, else a row count of the frames.  Returns an empty
+    list when one segment suffices; otherwise one ``percentile_approx``
+    aggregate returns ``n_segments - 1`` values.  No table data reaches the
+    driver.
     """
     stamps = None
     for f in frames:
         part = f.select(ts_micros(ts_col).alias("_m")).where(F.col("_m").isNotNull())
         stamps = part if stamps is None else stamps.unionByName(part)
     if n_segments is None:
-        total = stamps.count()
+        total = size_hint if size_hint is not None else stamps.count()
         n_segments = max(1, math.ceil(total / max(1, rows_per_segment)))
     n_segments = min(int(n_segments), MAX_SEGMENTS)
     if n_segments <= 1:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.asof import asof_join
 from tidemark.plans.loads import (
     apply_rate_batch, apply_transaction_batch, rate_tables, transaction_tables)
-from tidemark.sources.tables import gbp_quotes, read_rates, read_transactions
+from tidemark.sources.tables import feed_size, gbp_quotes, read_rates, read_transactions
 
 DAY_START = dt.datetime(2018, 4, 1, 0, 0, 0)
 DAY_END = dt.datetime(2018, 4, 2, 0, 0, 0)
@@ -104,7 +104,8 @@ def generate_transactions(spark: SparkSession, source_dir: str, seed: int = SEED
         F.floor(F.rint(uniform(seed, i, 4) * 10000) / 100).cast("decimal(18,4)").alias("amount"))
     base = _max_id([feed, existing])
     rows = rows.withColumn("id", (F.lit(base) + F.col("i") + 1).cast("bigint")).drop("i")
-    stamped = asof_join(rows, gbp_quotes(rates), ["currency"], ["from_currency"], {"er_id": "id"})
+    stamped = asof_join(rows, gbp_quotes(rates), ["currency"], ["from_currency"], {"er_id": "id"},
+                        size_hint=n + feed_size(spark, source_dir, ("exchange_rates",)))
     out = stamped.select("id", "er_id", "ts", "user_id", "currency", "amount").checkpoint(eager=True)
     loaded = out.withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
     table.commit(existing.unionByName(loaded.select(*existing.columns)))

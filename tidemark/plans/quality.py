@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import varchar_fits
 from tidemark.operators.asof import asof_join
 from tidemark.sources.tables import (
-    REDUCED_FEEDS_SQL, gbp_quotes, is_target, read_rates, read_transactions, reduced_rates, reduced_transactions)
+    REDUCED_FEEDS_SQL, feed_size, gbp_quotes, is_target, read_rates, read_transactions, reduced_rates, reduced_transactions)
 
 
 def duplicate_ids(df: DataFrame, key: str = "id") -> DataFrame:
@@ -63,7 +63,8 @@ def unconverted_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     ``null_ts``, ``never_quoted`` or ``before_first_quote``."""
     facts = reduced_transactions(spark, source_dir).where(~is_target(F.col("currency")))
     quotes = gbp_quotes(reduced_rates(spark, source_dir))
-    rated = asof_join(facts, quotes, ["currency"], ["from_currency"], {"er_id": "id"})
+    rated = asof_join(facts, quotes, ["currency"], ["from_currency"], {"er_id": "id"},
+                      size_hint=feed_size(spark, source_dir))
     missing = rated.where(F.col("er_id").isNull())
     quoted = (quotes.where(F.col("ts").isNotNull() & F.col("from_currency").isNotNull())
               .select(F.col("from_currency").alias("_quoted")).distinct())

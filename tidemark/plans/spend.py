@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import exact_gbp, exact_sum, rate_or_one
 from tidemark.operators.asof import asof_join, asof_join_visible, latest_per_key
 from tidemark.sources.tables import (
-    REDUCED_FEEDS_SQL, gbp_quotes, is_target, latest_version, read_rates, read_transactions,
+    REDUCED_FEEDS_SQL, feed_size, gbp_quotes, is_target, latest_version, read_rates, read_transactions,
     reduced_rates, reduced_transactions)
 
 TARGET = "GBP"
@@ -59,7 +59,8 @@ def spend_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total spend per user in GBP at the rate in force at each transaction's
     time; a transaction with no quote (or a NULL rate) converts at 1."""
     facts = reduced_transactions(spark, source_dir)
-    rated = asof_rates(facts, reduced_rates(spark, source_dir))
+    rated = asof_rates(facts, reduced_rates(spark, source_dir),
+                       size_hint=feed_size(spark, source_dir))
     return _total_per_user(rated.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
 
 
@@ -67,7 +68,8 @@ def asof_rate_per_transaction(spark: SparkSession, source_dir: str) -> DataFrame
     """Every transaction with the GBP quote in force at its time (``er_id``,
     ``rate``, NULL when none) and its exact converted amount."""
     facts = reduced_transactions(spark, source_dir)
-    rated = asof_rates(facts, reduced_rates(spark, source_dir))
+    rated = asof_rates(facts, reduced_rates(spark, source_dir),
+                       size_hint=feed_size(spark, source_dir))
     return rated.select("id", "user_id", "currency", "amount", "er_id", "rate",
                         exact_gbp("amount", rate_or_one("rate")).alias("amount_gbp"))
 
@@ -75,7 +77,8 @@ def asof_rate_per_transaction(spark: SparkSession, source_dir: str) -> DataFrame
 def spend_asof_by_user_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend in GBP per user and transaction currency, at the rate in force."""
     facts = reduced_transactions(spark, source_dir)
-    rated = asof_rates(facts, reduced_rates(spark, source_dir))
+    rated = asof_rates(facts, reduced_rates(spark, source_dir),
+                       size_hint=feed_size(spark, source_dir))
     return (rated.groupBy("user_id", "currency")
             .agg(exact_sum(exact_gbp("amount", rate_or_one("rate"))).alias("total_spent_gbp")))
 
@@ -83,7 +86,8 @@ def spend_asof_by_user_currency(spark: SparkSession, source_dir: str) -> DataFra
 def spend_asof_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily spend in GBP per user, by calendar day of the transaction time."""
     facts = reduced_transactions(spark, source_dir)
-    rated = asof_rates(facts, reduced_rates(spark, source_dir))
+    rated = asof_rates(facts, reduced_rates(spark, source_dir),
+                       size_hint=feed_size(spark, source_dir))
     return (rated.withColumn("day", F.to_date("ts"))
             .groupBy("user_id", "day")
             .agg(exact_sum(exact_gbp("amount", rate_or_one("rate"))).alias("total_spent_gbp"))
@@ -94,7 +98,8 @@ def spend_asof_drop_unquoted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend per user at the rate in force, dropping foreign transactions that
     have no quote instead of counting them at rate 1 (GBP ones count at 1)."""
     facts = reduced_transactions(spark, source_dir)
-    rated = asof_rates(facts, reduced_rates(spark, source_dir))
+    rated = asof_rates(facts, reduced_rates(spark, source_dir),
+                       size_hint=feed_size(spark, source_dir))
     kept = rated.where(F.col("er_id").isNotNull() | is_target(F.col("currency")))
     return _total_per_user(kept.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
 
@@ -109,7 +114,8 @@ def spend_asof_distinct_on(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = (facts.groupBy("ts", "currency").agg(pick.alias("_k"))
             .select("ts", "currency", F.col("_k.user_id").alias("user_id"),
                     F.col("_k.amount").alias("amount")))
-    rated = asof_rates(kept, reduced_rates(spark, source_dir))
+    rated = asof_rates(kept, reduced_rates(spark, source_dir),
+                       size_hint=feed_size(spark, source_dir))
     return _total_per_user(rated.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
 
 
@@ -123,7 +129,8 @@ def spend_asof_union(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     facts = reduced_transactions(spark, source_dir)
     groups = facts.select("user_id", "currency", "amount", "ts").distinct()
-    quoted = asof_rates(groups, reduced_rates(spark, source_dir), how="inner")
+    quoted = asof_rates(groups, reduced_rates(spark, source_dir), how="inner",
+                        size_hint=feed_size(spark, source_dir))
     branch_one = quoted.select("user_id", exact_gbp("amount", F.col("rate")).alias("gbp"))
     branch_two = facts.where(is_target(F.col("currency"))).select(
         "user_id", exact_gbp("amount", F.lit(1)).alias("gbp"))
@@ -208,7 +215,8 @@ def spend_stored_stamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend per user through rate ids stamped when each transaction arrived:
     later-loaded quotes never change a stamp."""
     facts = reduced_transactions(spark, source_dir)
-    stamped = stamp_on_arrival(facts, read_rates(spark, source_dir))
+    stamped = stamp_on_arrival(facts, read_rates(spark, source_dir),
+                               size_hint=feed_size(spark, source_dir))
     return _spend_by_er_id(stamped, reduced_rates(spark, source_dir))
 
 
@@ -244,7 +252,8 @@ def spend_running_totals_by_load_day(spark: SparkSession, source_dir: str) -> Da
     # Latest version of each id within each load day.
     versions = latest_version(raw.withColumn("_key", F.struct("id", "load_day")), key="_key") \
         .drop("_key")
-    stamped = stamp_on_arrival(versions, read_rates(spark, source_dir))
+    stamped = stamp_on_arrival(versions, read_rates(spark, source_dir),
+                               size_hint=feed_size(spark, source_dir))
     rates = reduced_rates(spark, source_dir).select(F.col("id").alias("r_id"), "rate")
     with_id = stamped.where(F.col("er_id").isNotNull())
     priced = (with_id.join(rates, with_id["er_id"] == rates["r_id"], "left").drop("r_id")

@@ -43,18 +43,20 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 _LOCAL_MARK = "tidemark-local-checkpoints"
+WORK_DIR_KEY = "tidemark.work.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, written tables and quarantine output.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name a folder all
-    executors can reach.  Only when the session has none (a local run or a
-    test) is a fresh temporary folder created and registered as the
+    executors can reach; the session setting ``tidemark.work.dir`` can point
+    one session's tables elsewhere.  Only when neither is set (a local run or
+    a test) is a fresh temporary folder created and registered as the
     checkpoint folder.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
+    base = spark.conf.get(WORK_DIR_KEY, None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
         registered = sc.getCheckpointDir()
         if registered and _LOCAL_MARK in registered:

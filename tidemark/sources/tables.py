@@ -121,3 +121,10 @@ l AS (
   WHERE to_currency = 'GBP' AND from_currency IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY from_currency ORDER BY ts DESC NULLS LAST, id DESC) = 1)
 """
+
+
+def feed_size(spark: SparkSession, source_dir: str,
+              names: tuple[str, ...] = ("transactions", "exchange_rates")) -> int:
+    """Total rows of the named feeds, an upper bound on any derived table of
+    facts and quotes.  Parquet answers a bare count from file footers."""
+    return sum(read_table(spark, source_dir, n).count() for n in names)

@@ -26,7 +26,7 @@ from tidemark.plans.nesting import nest_line_frame, nest_upload_frame
 from tidemark.plans.spend import ARRIVAL_STAMPS_SQL, asof_rates, stamp_on_arrival
 from tidemark.sources.json_records import line_records
 from tidemark.sources.tables import (
-    RATES_SCHEMA, RECORD_LINES_SCHEMA, TRANSACTIONS_SCHEMA, latest_version, read_rates,
+    RATES_SCHEMA, RECORD_LINES_SCHEMA, TRANSACTIONS_SCHEMA, feed_size, latest_version, read_rates,
     reduced_rates)
 from tidemark.streaming.feeds import checkpoint_dir, feed_stream, run_available
 
@@ -115,11 +115,12 @@ def spend_asof_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     facts_t = _table(spark, source_dir, "spend_asof_stream_facts", FACT_STATE_SCHEMA)
     totals_t = _table(spark, source_dir, "spend_asof_stream_totals", TOTALS_SCHEMA)
     rates = reduced_rates(spark, source_dir)
+    hint = feed_size(spark, source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = facts_t.current()
         newer = newer_than_stored(latest_version(batch), [stored])
-        valued = (asof_rates(newer, rates)
+        valued = (asof_rates(newer, rates, size_hint=hint)
                   .select("id", "loaded_at", "user_id",
                           exact_gbp("amount", rate_or_one("rate")).alias("gbp"))
                   .checkpoint(eager=True))
@@ -171,7 +172,8 @@ def stamp_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         newer = newer_than_stored(latest_version(batch), [stored]).checkpoint(eager=True)
         if newer.isEmpty():
             return
-        stamped = stamp_on_arrival(newer, read_rates(spark, source_dir))
+        stamped = stamp_on_arrival(newer, read_rates(spark, source_dir),
+                                   size_hint=feed_size(spark, source_dir))
         ids = newer.select(F.col("id").alias("_id"))
         table.commit(stored.join(ids, stored["id"] == ids["_id"], "left_anti")
                      .unionByName(stamped.select(*stored.columns)), batch_id)
