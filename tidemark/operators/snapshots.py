@@ -1,12 +1,13 @@
 """Tables kept as numbered Parquet snapshots, for upserts without a table
 format.
 
-Every change writes a complete new snapshot folder ``snap-<seq>-<batch>``;
-Spark's ``_SUCCESS`` marker commits it.  Readers take the newest committed
-snapshot, so a job that stops half way leaves the previous state readable
-and a rerun starts from it.  Nothing is ever deleted or overwritten.  The
-batch number in the folder name lets a stream skip a micro-batch it has
-already applied.
+Every change writes a complete new snapshot folder
+``snap-<seq>-<batch>-<writer>``; Spark's ``_SUCCESS`` marker commits it.
+Readers take the newest committed snapshot, so a job that stops half way
+leaves the previous state readable and a rerun starts from it.  Nothing is
+ever deleted or overwritten.  The batch number lets a stream skip a
+micro-batch it has already applied; the writer name lets a job read back
+what it wrote itself, after other jobs changed the table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import job_dir
 
-_SNAP = re.compile(r"^snap-(\d{10})-(-?\d+)$")
+_SNAP = re.compile(r"^snap-(\d{10})-(-?\d+)-([a-z_]+)$")
 
 
 def source_tag(source_dir: str) -> str:
@@ -47,7 +48,7 @@ class SnapshotTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def _snapshots(self) -> list[tuple[int, int, str, bool]]:
+    def _snapshots(self) -> list[tuple[int, int, str, bool, str]]:
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return []
@@ -57,31 +58,32 @@ class SnapshotTable:
             m = _SNAP.match(name)
             if m:
                 done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-                out.append((int(m.group(1)), int(m.group(2)), name, done))
+                out.append((int(m.group(1)), int(m.group(2)), name, done, m.group(3)))
         return sorted(out)
 
-    def _committed(self):
-        done = [s for s in self._snapshots() if s[3]]
+    def _committed(self, writer: str | None = None):
+        done = [s for s in self._snapshots() if s[3] and (writer is None or s[4] == writer)]
         return done[-1] if done else None
 
     def exists(self) -> bool:
         return self._committed() is not None
 
-    def last_batch(self) -> int | None:
-        snap = self._committed()
+    def last_batch(self, writer: str | None = None) -> int | None:
+        snap = self._committed(writer)
         return None if snap is None else snap[1]
 
-    def current(self) -> DataFrame:
-        snap = self._committed()
+    def current(self, writer: str | None = None) -> DataFrame:
+        """The newest committed snapshot, or the newest one ``writer`` made."""
+        snap = self._committed(writer)
         if snap is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, snap[2]))
 
-    def commit(self, df: DataFrame, batch: int = -1) -> DataFrame:
+    def commit(self, df: DataFrame, batch: int = -1, writer: str = "job") -> DataFrame:
         """Write ``df`` as the next snapshot and return it read back."""
         snaps = self._snapshots()
         seq = (snaps[-1][0] + 1) if snaps else 0
-        target = os.path.join(self.path, f"snap-{seq:010d}-{batch}")
+        target = os.path.join(self.path, f"snap-{seq:010d}-{batch}-{writer}")
         cols = self.spark.createDataFrame([], self.schema).columns
         df.select(*cols).write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(self.schema).parquet(target)

@@ -26,6 +26,10 @@ from tidemark.sources.tables import (
     read_transactions)
 
 
+# Writer name of the load snapshots, so a load can report what it wrote.
+LOADER = "load"
+
+
 def rate_tables(spark: SparkSession, source_dir: str) -> tuple[SnapshotTable, SnapshotTable]:
     """The typed rates table and its quarantine."""
     return (SnapshotTable.for_source(spark, source_dir, "exchange_rates", RATES_SCHEMA),
@@ -68,8 +72,8 @@ def _apply(table: SnapshotTable, quarantine: SnapshotTable, newer: DataFrame, fi
     if not bad.isEmpty():
         q_cur = quarantine.current()
         merged_q, _ = upsert(q_cur, bad.select(*q_cur.columns), "id", "loaded_at")
-        quarantine.commit(merged_q, batch)
-    table.commit(kept.unionByName(typed.select(*current.columns)), batch)
+        quarantine.commit(merged_q, batch, LOADER)
+    table.commit(kept.unionByName(typed.select(*current.columns)), batch, LOADER)
 
 
 def apply_rate_batch(spark: SparkSession, source_dir: str, feed_rows: DataFrame,
@@ -96,7 +100,7 @@ def load_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     returns the same rows."""
     feed = read_rates(spark, source_dir)
     apply_rate_batch(spark, source_dir, feed)
-    return rows_of_feed(rate_tables(spark, source_dir)[0].current(), feed)
+    return rows_of_feed(rate_tables(spark, source_dir)[0].current(LOADER), feed)
 
 
 def rows_of_feed(table: DataFrame, feed: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ def load_transactions_stamped(spark: SparkSession, source_dir: str) -> DataFrame
     so a replay or a resumed run adds no row and changes no stamp."""
     feed = read_transactions(spark, source_dir)
     apply_transaction_batch(spark, source_dir, feed, read_rates(spark, source_dir))
-    return rows_of_feed(transaction_tables(spark, source_dir)[0].current(), feed)
+    return rows_of_feed(transaction_tables(spark, source_dir)[0].current(LOADER), feed)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -188,7 +192,7 @@ def backfill_er_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     if not differs.isEmpty():
         rest = stored.join(upd, stored["id"] == upd["_id"], "left_anti")
         updated = hit.withColumn("er_id", F.col("new_er_id")).select(*stored.columns)
-        table.commit(rest.unionByName(updated))
+        table.commit(rest.unionByName(updated), writer="backfill")
     return changed
 
 BACKFILL_ER_IDS_SQL = ARRIVAL_STAMPS_SQL + """,

@@ -21,7 +21,7 @@ from tidemark.functions.columns import exact_gbp, rate_or_one
 from tidemark.operators.asof import latest_per_key
 from tidemark.operators.snapshots import SnapshotTable
 from tidemark.plans.loads import (
-    newer_than_stored, rows_of_feed, already_applied, apply_rate_batch, rate_tables)
+    LOADER, already_applied, apply_rate_batch, newer_than_stored, rate_tables, rows_of_feed)
 from tidemark.plans.nesting import nest_line_frame, nest_upload_frame
 from tidemark.plans.spend import ARRIVAL_STAMPS_SQL, asof_rates, stamp_on_arrival
 from tidemark.sources.json_records import line_records
@@ -50,7 +50,7 @@ def load_exchange_rates_stream(spark: SparkSession, source_dir: str) -> DataFram
     run_available(feed_stream(spark, source_dir, "exchange_rates"), handle,
                   checkpoint_dir(spark, source_dir, "load_exchange_rates_stream"))
     feed = spark.read.schema(RATES_SCHEMA).parquet(f"{source_dir}/exchange_rates.parquet")
-    return rows_of_feed(rate_tables(spark, source_dir)[0].current(), feed)
+    return rows_of_feed(rate_tables(spark, source_dir)[0].current(LOADER), feed)
 
 
 PAIR_SCHEMA = ("from_currency STRING, to_currency STRING, id BIGINT, ts TIMESTAMP_NTZ, "
