@@ -230,6 +230,8 @@ def test_typed_lines(spark):
                  (2, '{"country": 3, "city": null, "currency": "EUR", "amount": "49.70"}'),
                  (3, '  {"currency": "EUR", "amount": -0.00005}  '),
                  (4, '{"amount": 123456789012345678901234567890}'),
+                 (8, '{"amount": 0.000049999999999, "city": "a"}'),
+                 (9, '{"amount": 2.5E-3}'),
                  (5, "[1]"), (6, None), (7, '{"amount": 20')]}
     folder = feeds_dir(spark, record_lines=line_rows(files))
     got = {r["line_no"]: r for r in nesting.record_lines_typed(spark, folder).collect()}
@@ -237,6 +239,7 @@ def test_typed_lines(spark):
     assert got[2]["valid"] and got[2]["country"] is None and got[2]["city"] is None and got[2]["amount"] is None
     assert got[3]["valid"] and str(got[3]["amount"]) == "-0.0001"
     assert got[4]["valid"] and got[4]["amount"] is None
+    assert str(got[8]["amount"]) == "0.0000" and str(got[9]["amount"]) == "0.0025"
     for no in (5, 6, 7):
         assert not got[no]["valid"] and got[no]["currency"] is None
     quarantined = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir"), "quarantine", "record_lines")

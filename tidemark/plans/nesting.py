@@ -188,8 +188,10 @@ def record_lines_typed(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.when(variant_kind(v) == "string", v.cast("string"))
 
     amount_v = F.element_at(rec, "amount")
+    # One cast from the number's text: rounds half away from zero at the
+    # fourth place, NULL when out of range.
     amount = F.when(variant_kind(amount_v) == "number",
-                    F.to_json(amount_v).try_cast("decimal(38,10)").try_cast("decimal(18,4)"))
+                    F.to_json(amount_v).try_cast("decimal(18,4)"))
     return lines.select("line_id", "file_id", "line_no", F.col("is_object").alias("valid"),
                         text("country").alias("country"), text("city").alias("city"),
                         text("currency").alias("currency"), amount.alias("amount"))
