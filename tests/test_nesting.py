@@ -242,5 +242,16 @@ def test_typed_lines(spark):
     assert str(got[8]["amount"]) == "0.0000" and str(got[9]["amount"]) == "0.0025"
     for no in (5, 6, 7):
         assert not got[no]["valid"] and got[no]["currency"] is None
-    quarantined = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir"), "quarantine", "record_lines")
-    assert spark.read.parquet(quarantined).count() == 3
+    root = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir"), "quarantine", "record_lines")
+    newest = sorted(os.listdir(root))[-1]
+    assert spark.read.parquet(os.path.join(root, newest)).count() == 3
+
+
+def test_nest_uploads_writes_one_document_per_valid_upload(spark):
+    folder = uploads_dir(spark, [(["city"], FX1_BODY), (["nope"], FX1_BODY), (["city"], None)])
+    nesting.nest_uploads(spark, folder)
+    root = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir"), "nested", "json_uploads")
+    newest = sorted(os.listdir(root))[-1]
+    docs = [loads(r["value"]) for r in spark.read.text(os.path.join(root, newest)).collect()]
+    assert [d["upload_id"] for d in docs] == [1]
+    assert docs[0]["tree"] == FX1_EXPECTED[("city",)]

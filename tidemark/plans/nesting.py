@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import variant_kind
 from tidemark.operators.ids import prefix_offsets
 from tidemark.operators.nesting import nest_paths, record_leaf, record_path
-from tidemark.session import job_dir
+from tidemark.session import run_output_dir
 from tidemark.sources.json_records import (
     first_upload_record, line_records, parsed_uploads, sorted_keys, upload_elements)
 from tidemark.sources.tables import read_table, reduced_transactions
@@ -70,7 +70,17 @@ def nest_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
     valid ones into one JSON tree (``{}`` for an empty array); ``tree`` is
     NULL for the others."""
     uploads = read_table(spark, source_dir, "json_uploads")
-    return nest_upload_frame(spark, uploads)
+    answers = nest_upload_frame(spark, uploads).checkpoint(eager=True)
+    write_documents(answers, run_output_dir(spark, "nested", "json_uploads"))
+    return answers
+
+
+def write_documents(answers: DataFrame, path: str) -> None:
+    """Write one JSON document per valid upload as JSON Lines:
+    ``{"upload_id": ..., "tree": {...}}``, the tree embedded as JSON."""
+    doc = F.concat(F.lit('{"upload_id":'), F.col("upload_id").cast("string"),
+                   F.lit(',"tree":'), F.col("tree"), F.lit("}"))
+    answers.where(F.col("status") == "ok").select(doc.alias("value")).write.mode("errorifexists").text(path)
 
 
 def nest_upload_frame(spark: SparkSession, uploads: DataFrame) -> DataFrame:
@@ -104,7 +114,7 @@ def json_uploads_records(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = parsed_uploads(uploads)
     (parsed.where(F.col("body").isNotNull() & F.col("parsed").isNull())
      .select("upload_id", "file_name", "uploaded_at", "body")
-     .write.mode("overwrite").parquet(job_dir(spark, "quarantine", "json_uploads")))
+     .write.mode("errorifexists").parquet(run_output_dir(spark, "quarantine", "json_uploads")))
     elems = upload_elements(uploads)
     return elems.select("upload_id", "position", F.to_json("element").alias("record"),
                         F.when(F.col("record").isNotNull(), sorted_keys("record")).alias("keys"))
@@ -180,7 +190,7 @@ def record_lines_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = _lines(spark, source_dir)
     (lines.where(~F.col("is_object"))
      .select("line_id", "file_id", "line_no", "path", "line", "received_at")
-     .write.mode("overwrite").parquet(job_dir(spark, "quarantine", "record_lines")))
+     .write.mode("errorifexists").parquet(run_output_dir(spark, "quarantine", "record_lines")))
     rec = F.col("record")
 
     def text(field: str):

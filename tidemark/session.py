@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the work folder for one job's outputs."""
     path = os.path.join(work_dir(spark), *parts)
     return path
+
+
+def run_output_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder under the work folder for one run's side output
+    (quarantined rows, written documents).  Every run gets its own folder,
+    so nothing an earlier run wrote is replaced."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return job_dir(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
