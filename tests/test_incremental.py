@@ -118,3 +118,36 @@ def test_variant_comparison_columns(spark):
     assert got[1]["latest"] == D("23.797") and got[1]["asof"] == D("24.778")
     assert got[1]["latest_vs_asof_differ"] and not got[3]["latest_vs_asof_differ"]
     assert got[3]["variants_agree"]
+
+
+def test_line_stream_over_several_micro_batches(spark):
+    import os
+    import tempfile
+
+    from brute_nest import loads as jl
+    from tidemark.plans import nesting
+    from tidemark.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2018, 4, 1)
+    rec = '{{"currency": "{c}", "country": "FR", "city": "{t}", "amount": {a}}}'
+    early = [(i, 1, i, "a.jsonl", rec.format(c="EUR", t="Paris", a=i), t0 + dt.timedelta(seconds=i))
+             for i in range(1, 4)]
+    late_1 = [(10 + i, 2, i, "b.jsonl", rec.format(c="GBP", t="Lyon", a=i), t0 + dt.timedelta(hours=2, seconds=i))
+              for i in range(1, 3)]
+    late_2 = [(20 + i, 2, i + 2, "b.jsonl", rec.format(c="GBP", t="Nice", a=i), t0 + dt.timedelta(hours=2, minutes=1))
+              for i in range(1, 3)]
+    folder = tempfile.mkdtemp(prefix="tidemark-lines-")
+    target = os.path.join(folder, "record_lines.parquet")
+    # Two part files, so the stream reads them as two micro-batches.
+    spark.createDataFrame(early + late_1, SCHEMAS["record_lines"]).coalesce(1).write.parquet(target)
+    spark.createDataFrame(late_2, SCHEMAS["record_lines"]).coalesce(1).write.mode("append").parquet(target)
+    streamed = jobs.nest_record_lines_stream(spark, folder, idle=dt.timedelta(minutes=10)).collect()
+    batch = nesting.nest_record_lines(spark, folder).collect()
+
+    def norm(rows):
+        return {(r["file_id"], r["top_key"]): (r["status"], None if r["subtree"] is None else jl(r["subtree"]))
+                for r in rows}
+
+    assert norm(streamed) == norm(batch)
+    assert norm(batch)[(2, "GBP")][1] == {"FR": {"Lyon": [{"amount": 1}, {"amount": 2}],
+                                                 "Nice": [{"amount": 1}, {"amount": 2}]}}
