@@ -2,9 +2,12 @@
 format.
 
 Every change writes a complete new snapshot folder
-``snap-<seq>-<batch>-<writer>``; Spark's ``_SUCCESS`` marker commits it.
-Readers take the newest committed snapshot, so a job that stops half way
-leaves the previous state readable and a rerun starts from it.  Nothing is
+``snap-<seq>-<batch>-<writer>``, or, for rows that are only added, an
+``add-<seq>-<batch>-<writer>`` folder holding just the new rows; Spark's
+``_SUCCESS`` marker commits either.  Readers take the newest committed
+snapshot plus the committed additions after it, so a job that stops half
+way leaves the previous state readable and a rerun starts from it; an
+append costs the new rows only.  Nothing is
 ever deleted or overwritten.  The batch number lets a stream skip a
 micro-batch it has already applied; the writer name lets a job read back
 what it wrote itself, after other jobs changed the table.
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import job_dir
 
-_SNAP = re.compile(r"^snap-(\d{10})-(-?\d+)-([a-z_]+)$")
+_SNAP = re.compile(r"^(snap|add)-(\d{10})-(-?\d+)-([a-z_]+)$")
 
 
 def source_tag(source_dir: str) -> str:
@@ -48,7 +51,8 @@ class SnapshotTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def _snapshots(self) -> list[tuple[int, int, str, bool, str]]:
+    def _snapshots(self) -> list[tuple[int, int, str, bool, str, str]]:
+        """(seq, batch, folder, committed, writer, kind) of every folder."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return []
@@ -58,35 +62,53 @@ class SnapshotTable:
             m = _SNAP.match(name)
             if m:
                 done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-                out.append((int(m.group(1)), int(m.group(2)), name, done, m.group(3)))
+                out.append((int(m.group(2)), int(m.group(3)), name, done, m.group(4), m.group(1)))
         return sorted(out)
 
     def _committed(self, writer: str | None = None):
         done = [s for s in self._snapshots() if s[3] and (writer is None or s[4] == writer)]
         return done[-1] if done else None
 
+    def _chain(self, writer: str | None = None) -> list[str]:
+        """Folders making up the current state: the newest full snapshot (by
+        ``writer`` if given) and, unless a writer is named, every committed
+        addition after it."""
+        done = [s for s in self._snapshots() if s[3]]
+        full = [s for s in done if s[5] == "snap" and (writer is None or s[4] == writer)]
+        base = full[-1] if full else None
+        if writer is not None:
+            return [base[2]] if base else []
+        start = base[0] if base else -1
+        return ([base[2]] if base else []) + [s[2] for s in done if s[5] == "add" and s[0] > start]
+
     def exists(self) -> bool:
-        return self._committed() is not None
+        return bool(self._chain())
 
     def last_batch(self, writer: str | None = None) -> int | None:
         snap = self._committed(writer)
         return None if snap is None else snap[1]
 
     def current(self, writer: str | None = None) -> DataFrame:
-        """The newest committed snapshot, or the newest one ``writer`` made."""
-        snap = self._committed(writer)
-        if snap is None:
+        """The current rows, or the newest full snapshot ``writer`` made."""
+        folders = self._chain(writer)
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, snap[2]))
+        return self.spark.read.schema(self.schema).parquet(*[os.path.join(self.path, f) for f in folders])
 
-    def commit(self, df: DataFrame, batch: int = -1, writer: str = "job") -> DataFrame:
-        """Write ``df`` as the next snapshot and return it read back."""
+    def _write(self, df: DataFrame, kind: str, batch: int, writer: str) -> None:
         snaps = self._snapshots()
         seq = (snaps[-1][0] + 1) if snaps else 0
-        target = os.path.join(self.path, f"snap-{seq:010d}-{batch}-{writer}")
+        target = os.path.join(self.path, f"{kind}-{seq:010d}-{batch}-{writer}")
         cols = self.spark.createDataFrame([], self.schema).columns
         df.select(*cols).write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(self.schema).parquet(target)
+
+    def commit(self, df: DataFrame, batch: int = -1, writer: str = "job") -> None:
+        """Write ``df`` as the table's complete new state."""
+        self._write(df, "snap", batch, writer)
+
+    def append(self, df: DataFrame, batch: int = -1, writer: str = "job") -> None:
+        """Add the rows of ``df`` to the table without rewriting it."""
+        self._write(df, "add", batch, writer)
 
 
 def upsert(current: DataFrame, updates: DataFrame, key: str, version: str) -> tuple[DataFrame, DataFrame]:

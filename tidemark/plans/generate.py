@@ -75,7 +75,7 @@ def generate_rates(spark: SparkSession, source_dir: str, seed: int = SEED) -> Da
     out = kept.select((F.lit(base) + F.col("i") + 1).cast("bigint").alias("id"),
                       "ts", "from_currency", "to_currency", "rate").checkpoint(eager=True)
     loaded = out.withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
-    table.commit(existing.unionByName(loaded.select(*existing.columns)), writer="generate")
+    table.append(loaded, writer="generate")
     return out
 
 
@@ -108,5 +108,5 @@ def generate_transactions(spark: SparkSession, source_dir: str, seed: int = SEED
                         size_hint=n + feed_size(spark, source_dir, ("exchange_rates",)))
     out = stamped.select("id", "er_id", "ts", "user_id", "currency", "amount").checkpoint(eager=True)
     loaded = out.withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
-    table.commit(existing.unionByName(loaded.select(*existing.columns)), writer="generate")
+    table.append(loaded, writer="generate")
     return out

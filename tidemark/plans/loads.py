@@ -83,10 +83,9 @@ def apply_rate_batch(spark: SparkSession, source_dir: str, feed_rows: DataFrame,
     if already_applied(table, batch):
         return
     versions = latest_version(feed_rows)
-    newer = newer_than_stored(versions, [table.current(), quarantine.current()])
+    newer = newer_than_stored(versions, [table.current(), quarantine.current()]).checkpoint(eager=True)
     if newer.isEmpty():
         return
-    newer = newer.checkpoint(eager=True)
     fits = varchar_fits("from_currency") & varchar_fits("to_currency")
     typed = (newer.where(fits)
              .withColumn("from_currency", varchar_cut("from_currency"))
@@ -118,10 +117,9 @@ def apply_transaction_batch(spark: SparkSession, source_dir: str, feed_rows: Dat
     if already_applied(table, batch):
         return
     versions = latest_version(feed_rows)
-    newer = newer_than_stored(versions, [table.current(), quarantine.current()])
+    newer = newer_than_stored(versions, [table.current(), quarantine.current()]).checkpoint(eager=True)
     if newer.isEmpty():
         return
-    newer = newer.checkpoint(eager=True)
     fits = varchar_fits("currency")
     typed = stamp_on_arrival(newer.where(fits).withColumn("currency", varchar_cut("currency")), rates,
                              size_hint=feed_size(spark, source_dir))

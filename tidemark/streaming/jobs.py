@@ -201,7 +201,7 @@ def nest_uploads_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         new = batch.join(done.select("upload_id"), "upload_id", "left_anti").checkpoint(eager=True)
         if new.isEmpty():
             return
-        results.commit(done.unionByName(nest_upload_frame(spark, new)), batch_id)
+        results.append(nest_upload_frame(spark, new), batch_id)
 
     run_available(feed_stream(spark, source_dir, "json_uploads"), handle,
                   checkpoint_dir(spark, source_dir, "nest_uploads_stream"))
@@ -223,7 +223,7 @@ def nest_record_lines_stream(spark: SparkSession, source_dir: str,
         if todo.isEmpty():
             return
         answer = nest_line_frame(line_records(lines.join(todo, "file_id", "left_semi")))
-        results.commit(done.unionByName(answer), batch_id)
+        results.append(answer, batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pending = pending_t.current()
