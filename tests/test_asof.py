@@ -16,17 +16,17 @@ from tidemark.plans.rates import validity_intervals
 BASE = dt.datetime(2018, 4, 1)
 
 
-def make_rows(seed: int, n_quotes: int = 60, n_facts: int = 150):
+def make_rows(seed: int, n_quotes: int = 60, n_facts: int = 150, unit: str = "minutes"):
     rnd = random.Random(seed)
     keys = ["A", "A", "A", "B", "C", None]  # A is hot; NULL keys match nothing
     quotes = []
     for i in range(1, n_quotes + 1):
-        t = None if rnd.random() < 0.05 else BASE + dt.timedelta(minutes=rnd.randint(0, 40))
+        t = None if rnd.random() < 0.05 else BASE + dt.timedelta(**{unit: rnd.randint(0, 40 * (60 if unit == "seconds" else 1))})
         seen = BASE + dt.timedelta(minutes=rnd.randint(0, 80))
         quotes.append((i, rnd.choice(keys), t, seen))
     facts = []
     for j in range(1, n_facts + 1):
-        t = None if rnd.random() < 0.05 else BASE + dt.timedelta(minutes=rnd.randint(-5, 45))
+        t = None if rnd.random() < 0.05 else BASE + dt.timedelta(**{unit: rnd.randint(-5, 45 * (60 if unit == "seconds" else 1))})
         seen = BASE + dt.timedelta(minutes=rnd.randint(0, 80))
         facts.append((j, rnd.choice(keys), t, seen))
     return quotes, facts
@@ -126,3 +126,34 @@ def test_sql_rate_lookup_function(spark):
                     "gbp_rate_id('EUR', TIMESTAMP_NTZ'2018-04-01 20:00:00') AS b, "
                     "gbp_rate_id('GBP', TIMESTAMP_NTZ'2018-04-01 20:00:00') AS c").first()
     assert (got["a"], got["b"], got["c"]) == (4, 16, None)
+
+
+def test_segment_index_forms_agree(spark):
+    from tidemark.operators import segments
+
+    rows = [(BASE + dt.timedelta(seconds=7 * i),) for i in range(400)] + [(None,)]
+    df = spark.createDataFrame(rows, "ts TIMESTAMP_NTZ")
+    bounds = sorted({int((BASE + dt.timedelta(seconds=10 * i)).replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
+                     for i in range(1, 200)})
+    tree = segments.with_segment(df, "ts", bounds[:60]).collect()
+    searched = segments.with_segment(df, "ts", bounds).collect()
+    for (t, seg_small), (_, seg_big) in zip(sorted(tree, key=str), sorted(searched, key=str)):
+        if t is None:
+            assert seg_small == 0
+            continue
+        m = int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
+        assert seg_small == sum(b <= m for b in bounds[:60])
+        assert seg_big == sum(b <= m for b in bounds)
+
+
+@pytest.mark.parametrize("n_segments", [150])
+def test_asof_with_many_segments(spark, n_segments):
+    from tidemark.operators import segments
+
+    quotes, facts = make_rows(11, n_quotes=300, n_facts=400, unit="seconds")
+    q = spark.createDataFrame(quotes, SCHEMA_Q)
+    f = spark.createDataFrame(facts, SCHEMA_F)
+    bounds = segments.segment_boundaries([q.select("ts"), f.select("ts")], "ts", n_segments=n_segments)
+    assert len(bounds) > segments.TREE_BOUNDARIES
+    got = asof_join(f, q, ["k"], ["k"], {"qid": "id"}, n_segments=n_segments)
+    assert {r["fid"]: r["qid"] for r in got.collect()} == brute(quotes, facts)

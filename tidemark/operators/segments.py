@@ -69,25 +69,33 @@ def segment_boundaries(frames: Sequence[DataFrame], ts_col: str,
     return sorted(set(int(b) for b in row["b"]))
 
 
-def with_segment(df: DataFrame, ts_col: str, boundaries: list[int]) -> DataFrame:
-    """Add ``_seg``: the number of boundaries at or before the row's timestamp.
+# Up to this many boundaries the segment is a small comparison tree inside
+# generated code; beyond it a binary search over the sorted boundaries.
+TREE_BOUNDARIES = 64
 
-    A balanced tree of comparisons keeps the per-row cost logarithmic in the
-    number of segments and stays within generated code.
-    """
+
+def with_segment(df: DataFrame, ts_col: str, boundaries: list[int]) -> DataFrame:
+    """Add ``_seg``: the number of boundaries at or before the row's timestamp
+    (0 for a NULL timestamp)."""
     if not boundaries:
         return df.withColumn(SEG, F.lit(0))
     m = ts_micros(ts_col)
+    if len(boundaries) > TREE_BOUNDARIES:
+        from pyspark.ml.feature import Bucketizer
+
+        splits = [float("-inf")] + [float(b) for b in boundaries] + [float("inf")]
+        staged = df.withColumn("_seg_m", F.coalesce(m, F.lit(boundaries[0] - 1)).cast("double"))
+        out = Bucketizer(splits=splits, inputCol="_seg_m", outputCol="_seg_d").transform(staged)
+        return out.withColumn(SEG, F.col("_seg_d").cast("int")).drop("_seg_m", "_seg_d")
 
     def build(lo: int, hi: int) -> Column:
-        # segment index for values in [boundaries[lo-1], boundaries[hi]) range
+        # Segment index for values between boundaries[lo - 1] and boundaries[hi].
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi + 1) // 2
         return F.when(m >= F.lit(boundaries[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
 
-    expr = build(0, len(boundaries))
-    return df.withColumn(SEG, F.when(m.isNull(), F.lit(0)).otherwise(expr))
+    return df.withColumn(SEG, F.when(m.isNull(), F.lit(0)).otherwise(build(0, len(boundaries))))
 
 
 def segmented_fill(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str,
