@@ -148,6 +148,17 @@ def spend_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _total_per_user(rated.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
 
 
+def spend_latest_by_user_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend in GBP per user and transaction currency at the newest GBP quote
+    of each currency, the latest-rate twin of
+    :func:`spend_asof_by_user_currency`."""
+    facts = reduced_transactions(spark, source_dir)
+    latest = latest_rates(reduced_rates(spark, source_dir))
+    rated = facts.join(latest, facts["currency"] == latest["from_currency"], "left")
+    return (rated.groupBy("user_id", "currency")
+            .agg(exact_sum(exact_gbp("amount", rate_or_one("rate"))).alias("total_spent_gbp")))
+
+
 def latest_rate_per_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction with the newest GBP quote of its currency and its
     exact converted amount."""
@@ -430,3 +441,9 @@ SELECT s.user_id, SUM(CAST(s.amount AS DECIMAL(28,4)) * COALESCE(r.rate, 1)) AS
 FROM s LEFT JOIN r ON s.stamp = r.id
 GROUP BY s.user_id ORDER BY s.user_id NULLS LAST
 """
+
+SPEND_LATEST_BY_USER_CURRENCY_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.user_id, t.currency, SUM(CAST(t.amount AS DECIMAL(28,4)) * COALESCE(l.rate, 1)) AS total_spent_gbp
+FROM t LEFT JOIN l ON t.currency = l.from_currency
+GROUP BY t.user_id, t.currency
+"""
