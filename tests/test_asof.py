@@ -157,3 +157,21 @@ def test_asof_with_many_segments(spark, n_segments):
     assert len(bounds) > segments.TREE_BOUNDARIES
     got = asof_join(f, q, ["k"], ["k"], {"qid": "id"}, n_segments=n_segments)
     assert {r["fid"]: r["qid"] for r in got.collect()} == brute(quotes, facts)
+
+
+def test_asof_ignores_session_time_zone_gaps(spark):
+    # Wall-clock rows around the 2018-03-11 spring-forward hour of New York.
+    day = dt.datetime(2018, 3, 11)
+    times = [day + dt.timedelta(minutes=m) for m in range(100, 240, 7)]
+    quotes = [(i, "A", t, day) for i, t in enumerate(times[::2], start=1)]
+    facts = [(j, "A", t + dt.timedelta(seconds=30), day) for j, t in enumerate(times, start=1)]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        q = spark.createDataFrame(quotes, SCHEMA_Q)
+        f = spark.createDataFrame(facts, SCHEMA_F)
+        for n in (None, 6):
+            got = asof_join(f, q, ["k"], ["k"], {"qid": "id"}, n_segments=n)
+            assert {r["fid"]: r["qid"] for r in got.collect()} == brute(quotes, facts)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

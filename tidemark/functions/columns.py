@@ -102,3 +102,16 @@ def json_key_text(v) -> Column:
         .when(kind == "boolean", F.to_json(v))
         .when(kind == "null", F.lit("null"))
     )
+
+
+def ntz(value) -> Column:
+    """A wall-clock literal as TIMESTAMP_NTZ, independent of the session and
+    Python time zones (a ``datetime`` literal would pass through both)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def floor_minute(c) -> Column:
+    """A TIMESTAMP_NTZ cut to its minute without any time-zone round trip
+    (``date_trunc`` goes through the session zone)."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))

@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import work_dir
 from tidemark.operators.segments import (
     ROWS_PER_SEGMENT, SEG, segment_boundaries, segmented_fill, with_segment)
 
@@ -124,6 +125,7 @@ def asof_join_visible(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[s
     skipped.  Each round is checkpointed; rounds past the first only carry
     the few unresolved points.
     """
+    work_dir(facts.sparkSession)  # rounds are checkpointed into the shared work folder
     nk = len(fact_keys)
     keys = _keys(nk)
     q = (quotes.where(_not_null(list(quote_keys) + [quote_ts, quote_id, quote_seen]))

@@ -32,9 +32,15 @@ def feed_rows(df: DataFrame) -> int:
 
 
 def ts_micros(c) -> Column:
-    """Microseconds since the epoch of a TIMESTAMP_NTZ column."""
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ column,
+    computed without a time zone, so the order of the values is kept even
+    when the session zone has daylight-saving gaps."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.unix_micros(c.cast("timestamp"))
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), c)  # decimal seconds with the fraction
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(c).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))
 
 
 def segment_boundaries(frames: Sequence[DataFrame], ts_col: str,

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ntz
 from tidemark.operators.asof import asof_join
 from tidemark.plans.loads import (
     apply_rate_batch, apply_transaction_batch, rate_tables, transaction_tables)
@@ -58,7 +59,7 @@ def generate_rates(spark: SparkSession, source_dir: str, seed: int = SEED) -> Da
     i = F.col("id")
     cand = spark.range(n).select(
         i.alias("i"),
-        (F.lit(DAY_START).cast("timestamp_ntz")
+        (ntz(DAY_START)
          + F.make_dt_interval(mins=i.cast("int"), secs=F.floor(uniform(seed, i, 1) * 60).cast("int")))
         .cast("timestamp_ntz").alias("ts"),
         F.when(uniform(seed, i, 2) * 2 < 1, F.lit("EUR")).otherwise(F.lit("USD")).alias("from_currency"),
@@ -68,8 +69,8 @@ def generate_rates(spark: SparkSession, source_dir: str, seed: int = SEED) -> Da
     taken = feed.select("ts").unionByName(existing.select("ts"))
     if not taken.where(F.col("ts").isNull()).limit(1).isEmpty():
         return cand.limit(0).select(F.col("i").alias("id"), "ts", "from_currency", "to_currency", "rate")
-    near = taken.where(F.col("ts").between(F.lit(DAY_START).cast("timestamp_ntz"),
-                                           F.lit(DAY_END + dt.timedelta(minutes=1)).cast("timestamp_ntz")))
+    near = taken.where(F.col("ts").between(ntz(DAY_START),
+                                           ntz(DAY_END + dt.timedelta(minutes=1))))
     kept = cand.join(near.distinct(), "ts", "left_anti")
     base = _max_id([feed, existing])
     out = kept.select((F.lit(base) + F.col("i") + 1).cast("bigint").alias("id"),
@@ -94,7 +95,7 @@ def generate_transactions(spark: SparkSession, source_dir: str, seed: int = SEED
     i = F.col("id")
     rows = spark.range(n).select(
         i.alias("i"),
-        (F.lit(DAY_START).cast("timestamp_ntz")
+        (ntz(DAY_START)
          + F.make_dt_interval(secs=i.cast("decimal(18,6)")
                               + F.floor(uniform(seed, i, 1) * 5_000_000).cast("decimal(18,6)") / 1_000_000))
         .cast("timestamp_ntz").alias("ts"),

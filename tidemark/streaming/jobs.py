@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import exact_gbp, rate_or_one
+from tidemark.functions.columns import exact_gbp, ntz, rate_or_one
 from tidemark.operators.asof import latest_per_key
 from tidemark.operators.snapshots import SnapshotTable
 from tidemark.plans.loads import (
@@ -232,7 +232,7 @@ def nest_record_lines_stream(spark: SparkSession, source_dir: str,
         if newest is None:
             return
         per_file = lines.groupBy("file_id").agg(F.max("received_at").alias("_last"))
-        complete = per_file.where(F.col("_last") < F.lit(newest - idle)).select("file_id")
+        complete = per_file.where(F.col("_last") < ntz(newest - idle)).select("file_id")
         if not already_applied(results, batch_id):
             flush(lines, complete, batch_id)
         if not already_applied(pending_t, batch_id):
