@@ -15,8 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.snapshots import source_tag
-from tidemark.session import job_dir
+from tidemark.operators.snapshots import SnapshotTable
 from tidemark.sources.tables import SCHEMAS
 
 
@@ -39,8 +38,11 @@ def feed_stream(spark: SparkSession, source_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source_dir)
 
 
-def checkpoint_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    return job_dir(spark, "streams", source_tag(source_dir), job)
+def stream_checkpoint(table: SnapshotTable, job: str) -> str:
+    """Checkpoint folder of a stream, kept inside the folder of the state
+    table it maintains: the two only ever exist together, so a stream never
+    resumes past input whose effects its table does not hold."""
+    return f"{table.path.rstrip('/')}/_stream-{job}"
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],

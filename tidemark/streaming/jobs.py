@@ -28,7 +28,7 @@ from tidemark.sources.json_records import line_records
 from tidemark.sources.tables import (
     RATES_SCHEMA, RECORD_LINES_SCHEMA, TRANSACTIONS_SCHEMA, feed_size, latest_version, read_rates,
     reduced_rates)
-from tidemark.streaming.feeds import checkpoint_dir, feed_stream, run_available
+from tidemark.streaming.feeds import feed_stream, run_available, stream_checkpoint
 
 # A landed file counts as complete once no line of it has arrived for this
 # long, measured on ``received_at``, or when the stream has been read to the end.
@@ -48,7 +48,7 @@ def load_exchange_rates_stream(spark: SparkSession, source_dir: str) -> DataFram
         apply_rate_batch(spark, source_dir, batch, batch_id)
 
     run_available(feed_stream(spark, source_dir, "exchange_rates"), handle,
-                  checkpoint_dir(spark, source_dir, "load_exchange_rates_stream"))
+                  stream_checkpoint(rate_tables(spark, source_dir)[0], "load_exchange_rates_stream"))
     feed = spark.read.schema(RATES_SCHEMA).parquet(f"{source_dir}/exchange_rates.parquet")
     return rows_of_feed(rate_tables(spark, source_dir)[0].current(LOADER), feed)
 
@@ -93,7 +93,7 @@ def latest_rates_stream(spark: SparkSession, source_dir: str) -> DataFrame:
             versions_t.commit(merged, batch_id)
 
     run_available(feed_stream(spark, source_dir, "exchange_rates"), handle,
-                  checkpoint_dir(spark, source_dir, "latest_rates_stream"))
+                  stream_checkpoint(versions_t, "latest_rates_stream"))
     return pairs_t.current()
 
 
@@ -152,7 +152,7 @@ def spend_asof_stream(spark: SparkSession, source_dir: str) -> DataFrame:
                            .unionByName(valued), batch_id)
 
     run_available(feed_stream(spark, source_dir, "transactions"), handle,
-                  checkpoint_dir(spark, source_dir, "spend_asof_stream"))
+                  stream_checkpoint(facts_t, "spend_asof_stream"))
     totals = totals_t.current().where(F.col("facts") > 0)
     return totals.select("user_id", F.when(F.col("valued") > 0, F.col("total"))
                          .cast("decimal(38,12)").alias("total_spent_gbp"))
@@ -179,7 +179,7 @@ def stamp_stream(spark: SparkSession, source_dir: str) -> DataFrame:
                      .unionByName(stamped.select(*stored.columns)), batch_id)
 
     run_available(feed_stream(spark, source_dir, "transactions"), handle,
-                  checkpoint_dir(spark, source_dir, "stamp_stream"))
+                  stream_checkpoint(table, "stamp_stream"))
     return table.current()
 
 
@@ -204,7 +204,7 @@ def nest_uploads_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         results.append(nest_upload_frame(spark, new), batch_id)
 
     run_available(feed_stream(spark, source_dir, "json_uploads"), handle,
-                  checkpoint_dir(spark, source_dir, "nest_uploads_stream"))
+                  stream_checkpoint(results, "nest_uploads_stream"))
     return results.current()
 
 
@@ -239,7 +239,7 @@ def nest_record_lines_stream(spark: SparkSession, source_dir: str,
             pending_t.commit(lines.join(complete, "file_id", "left_anti"), batch_id)
 
     run_available(feed_stream(spark, source_dir, "record_lines"), handle,
-                  checkpoint_dir(spark, source_dir, "nest_record_lines_stream"))
+                  stream_checkpoint(results, "nest_record_lines_stream"))
     rest = pending_t.current()
     # The whole stream has been read: every pending file is now complete.
     flush(rest, rest.select("file_id").distinct(), (results.last_batch() or 0))
