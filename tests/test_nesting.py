@@ -4,6 +4,7 @@ comparison on the sample tables."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import duckdb
@@ -225,6 +226,15 @@ def test_upload_record_jobs(spark, sample):
     assert lv == want_levels
 
 
+def test_upload_records_keep_key_order(spark):
+    body = '[{"b": 20.0, "a": {"z": 1, "y": [1, 2]}}, "s", 3]'
+    folder = uploads_dir(spark, [(["a"], body)])
+    rows = {r["position"]: r for r in nesting.json_uploads_records(spark, folder).collect()}
+    assert rows[0]["record"].startswith('{"b":') and list(json.loads(rows[0]["record"])) == ["b", "a"]
+    assert json.loads(rows[1]["record"]) == "s" and json.loads(rows[2]["record"]) == 3
+    assert list(rows[0]["keys"]) == ["a", "b"] and rows[1]["keys"] is None
+
+
 def test_typed_lines(spark):
     files = {1: [(1, '{"country": "FR", "city": " Nîmes", "currency": "EUR", "amount": 12.34565}'),
                  (2, '{"country": 3, "city": null, "currency": "EUR", "amount": "49.70"}'),

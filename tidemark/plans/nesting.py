@@ -116,7 +116,7 @@ def json_uploads_records(spark: SparkSession, source_dir: str) -> DataFrame:
      .select("upload_id", "file_name", "uploaded_at", "body")
      .write.mode("errorifexists").parquet(run_output_dir(spark, "quarantine", "json_uploads")))
     elems = upload_elements(uploads)
-    return elems.select("upload_id", "position", F.to_json("element").alias("record"),
+    return elems.select("upload_id", "position", F.col("text").alias("record"),
                         F.when(F.col("record").isNotNull(), sorted_keys("record")).alias("keys"))
 
 
