@@ -115,7 +115,7 @@ def json_uploads_records(spark: SparkSession, source_dir: str) -> DataFrame:
     (parsed.where(F.col("body").isNotNull() & F.col("parsed").isNull())
      .select("upload_id", "file_name", "uploaded_at", "body")
      .write.mode("errorifexists").parquet(run_output_dir(spark, "quarantine", "json_uploads")))
-    elems = upload_elements(uploads)
+    elems = upload_elements(uploads, with_text=True)
     return elems.select("upload_id", "position", F.col("text").alias("record"),
                         F.when(F.col("record").isNotNull(), sorted_keys("record")).alias("keys"))
 

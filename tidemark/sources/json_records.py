@@ -35,12 +35,19 @@ def parsed_uploads(uploads: DataFrame) -> DataFrame:
     return df.withColumn("parse_status", status)
 
 
-def upload_elements(uploads: DataFrame) -> DataFrame:
+def upload_elements(uploads: DataFrame, with_text: bool = False) -> DataFrame:
     """One row per element of every upload whose body is a JSON array:
-    ``upload_id, position`` (0-based), ``element`` (variant), ``record``
-    (``MAP<STRING,VARIANT>``, NULL when the element is not an object) and
-    ``text`` (the element as JSON, an object's keys in their original order)."""
+    ``upload_id, position`` (0-based), ``element`` (variant) and ``record``
+    (``MAP<STRING,VARIANT>``, NULL when the element is not an object).
+
+    ``with_text`` adds ``text``, the element as JSON with an object's keys in
+    their original order (a variant stores them sorted); it parses the body a
+    second time, so only callers that need it ask for it.
+    """
     df = parsed_uploads(uploads).where(F.col("elements").isNotNull())
+    if not with_text:
+        exploded = df.select("upload_id", "levels", F.posexplode("elements").alias("position", "element"))
+        return exploded.withColumn("record", F.expr(f"try_variant_get(element, '$', '{RECORD_MAP}')"))
     # Pair each element with its own text, so an exploded row carries one
     # element, not the whole body.
     texts = F.coalesce(F.from_json("body", "array<string>"), F.array().cast("array<string>"))
@@ -48,8 +55,6 @@ def upload_elements(uploads: DataFrame) -> DataFrame:
     exploded = df.select("upload_id", "levels", F.posexplode(pairs).alias("position", "_pair"))
     element = F.col("_pair.e")
     record = F.expr(f"try_variant_get(_pair.e, '$', '{RECORD_MAP}')")
-    # An object's own text keeps its keys in order of appearance; a variant
-    # stores them sorted.
     text = F.when(record.isNotNull(), F.col("_pair.t"))
     return (exploded.select("upload_id", "levels", "position", element.alias("element"),
                             record.alias("record"), F.coalesce(text, F.to_json(element)).alias("text")))
