@@ -116,11 +116,11 @@ def test_prefix_offsets_are_dense(spark):
 
 def test_sql_rate_lookup_function(spark):
     from conftest import feeds_dir
-    from fixtures import FX3_RATES, rate_rows
+    from fixtures import SEED_RATES, rate_rows
     from tidemark.plans.rates import register_rate_lookup
     from tidemark.sources.tables import read_rates
 
-    folder = feeds_dir(spark, rate_rows(FX3_RATES))
+    folder = feeds_dir(spark, rate_rows(SEED_RATES))
     register_rate_lookup(spark, read_rates(spark, folder))
     got = spark.sql("SELECT gbp_rate_id('USD', TIMESTAMP_NTZ'2018-04-01 01:30:00') AS a, "
                     "gbp_rate_id('EUR', TIMESTAMP_NTZ'2018-04-01 20:00:00') AS b, "

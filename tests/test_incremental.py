@@ -9,7 +9,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from conftest import data_dir, feeds_dir, rows_of
-from fixtures import FX3_RATES, FX3_TX, rate_rows, tx_rows
+from fixtures import SEED_RATES, SEED_TX, rate_rows, tx_rows
 from tidemark.plans import generate, loads, spend
 from tidemark.sources.tables import RATES_SCHEMA
 from tidemark.streaming import jobs
@@ -18,8 +18,8 @@ LATER = dt.datetime(2018, 4, 2)
 
 
 def test_rate_batches_upsert_by_version(spark):
-    folder = feeds_dir(spark, rate_rows(FX3_RATES))
-    base = rate_rows(FX3_RATES)
+    folder = feeds_dir(spark, rate_rows(SEED_RATES))
+    base = rate_rows(SEED_RATES)
     corrected = [(1, base[0][1], "USD", "GBP", D("0.99"), LATER),
                  (2, base[1][1], "USD  ", "GBP", D("0.5"), LATER),      # trailing spaces are cut
                  (3, base[2][1], "USDX", "GBP", D("0.5"), LATER)]      # does not fit: quarantined
@@ -43,11 +43,11 @@ def test_loads_rerun_leave_same_rows(spark):
 
 
 def test_streams_restart_without_changes(spark):
-    folder = feeds_dir(spark, rate_rows(FX3_RATES), tx_rows(FX3_TX))
+    folder = feeds_dir(spark, rate_rows(SEED_RATES), tx_rows(SEED_TX))
     for job in (jobs.stamp_stream, jobs.spend_asof_stream, jobs.latest_rates_stream):
         assert rows_of(job(spark, folder)) == rows_of(job(spark, folder))
     stamps = {r["id"]: r["er_id"] for r in jobs.stamp_stream(spark, folder).collect()}
-    assert stamps == {i: e for i, e, *_ in FX3_TX}
+    assert stamps == {i: e for i, e, *_ in SEED_TX}
     totals = {r["user_id"]: r["total_spent_gbp"] for r in jobs.spend_asof_stream(spark, folder).collect()}
     assert totals == {1: D("24.778"), 2: D("43.472"), 3: D("2"), 4: D("3.84")}
 
@@ -68,9 +68,9 @@ def test_nest_streams_match_batch(spark):
 
 
 def test_generate_rates_laws(spark):
-    folder = feeds_dir(spark, rate_rows(FX3_RATES), tx_rows(FX3_TX))
+    folder = feeds_dir(spark, rate_rows(SEED_RATES), tx_rows(SEED_TX))
     out = generate.generate_rates(spark, folder).collect()
-    taken = {r[1] for r in rate_rows(FX3_RATES)}
+    taken = {r[1] for r in rate_rows(SEED_RATES)}
     start = dt.datetime(2018, 4, 1)
     minutes = set()
     for r in out:
@@ -87,7 +87,7 @@ def test_generate_rates_laws(spark):
 
 
 def test_generate_transactions_laws(spark):
-    folder = feeds_dir(spark, rate_rows(FX3_RATES), tx_rows(FX3_TX))
+    folder = feeds_dir(spark, rate_rows(SEED_RATES), tx_rows(SEED_TX))
     out = generate.generate_transactions(spark, folder)
     stats = out.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"),
                     F.count_distinct("id").alias("ids"), F.min("user_id").alias("umin"),
@@ -96,7 +96,7 @@ def test_generate_transactions_laws(spark):
     assert stats["n"] == 86401 == stats["ids"] and stats["lo"] > 11
     assert 0 <= stats["umin"] and stats["umax"] <= 1000 and stats["amax"] <= 100 and stats["frac"] == 0
     sample = {r["id"]: r for r in out.where(F.col("id") % 997 == 0).collect()}
-    quotes = [(r[0], r[1], r[2]) for r in rate_rows(FX3_RATES) if r[3] == "GBP"]
+    quotes = [(r[0], r[1], r[2]) for r in rate_rows(SEED_RATES) if r[3] == "GBP"]
     for r in sample.values():
         best = max(((q[1], q[0]) for q in quotes if q[2] == r["currency"] and q[1] <= r["ts"]), default=None)
         assert r["er_id"] == (None if best is None else best[1])
@@ -113,7 +113,7 @@ def test_running_totals_end_at_stored_stamps(spark):
 
 
 def test_variant_comparison_columns(spark):
-    folder = feeds_dir(spark, rate_rows(FX3_RATES), tx_rows(FX3_TX))
+    folder = feeds_dir(spark, rate_rows(SEED_RATES), tx_rows(SEED_TX))
     got = {r["user_id"]: r for r in spend.spend_variant_comparison(spark, folder).collect()}
     assert got[1]["latest"] == D("23.797") and got[1]["asof"] == D("24.778")
     assert got[1]["latest_vs_asof_differ"] and not got[3]["latest_vs_asof_differ"]

@@ -12,7 +12,7 @@ import pytest
 
 from brute_nest import file_result, key_text, loads, upload_result
 from conftest import data_dir, feeds_dir
-from fixtures import FX1_BODY, FX1_EXPECTED
+from fixtures import SAMPLE_BODY, SAMPLE_TREES
 from tidemark.plans import nesting
 
 T0 = dt.datetime(2018, 4, 1)
@@ -28,12 +28,12 @@ def nest_results(spark, folder):
             for r in nesting.nest_uploads(spark, folder).collect()}
 
 
-def test_fx1_goldens_at_every_depth(spark):
-    levels = list(FX1_EXPECTED)
-    folder = uploads_dir(spark, [(list(lv), FX1_BODY) for lv in levels])
+def test_sample_trees_at_every_depth(spark):
+    levels = list(SAMPLE_TREES)
+    folder = uploads_dir(spark, [(list(lv), SAMPLE_BODY) for lv in levels])
     got = nest_results(spark, folder)
     for i, lv in enumerate(levels, start=1):
-        assert got[i] == ("ok", FX1_EXPECTED[lv]), lv
+        assert got[i] == ("ok", SAMPLE_TREES[lv]), lv
 
 
 TWO_ROWS = ('[{"city": "Paris", "country": "FR", "currency": "EUR", "amount": 20},'
@@ -41,6 +41,7 @@ TWO_ROWS = ('[{"city": "Paris", "country": "FR", "currency": "EUR", "amount": 20
 
 
 def test_statuses_in_documented_order(spark):
+    # Made-up bodies, some deliberately truncated or of the wrong shape.
     cases = [
         (["country"], None, "no_file"),
         ([], TWO_ROWS, "no_levels"),
@@ -96,6 +97,7 @@ def line_rows(files):
 
 
 def test_record_lines_files(spark):
+    # Made-up landed files; some lines are deliberately truncated or blank.
     rec = '{{"currency": "{c}", "country": "{k}", "city": "{t}", "amount": {a}}}'
     files = {
         1: [(2, rec.format(c="EUR", k="FR", t="Lyon", a=2)), (1, rec.format(c="EUR", k="FR", t="Paris", a=1)),
@@ -236,6 +238,7 @@ def test_upload_records_keep_key_order(spark):
 
 
 def test_typed_lines(spark):
+    # Made-up lines, including deliberately malformed ones.
     files = {1: [(1, '{"country": "FR", "city": " Nîmes", "currency": "EUR", "amount": 12.34565}'),
                  (2, '{"country": 3, "city": null, "currency": "EUR", "amount": "49.70"}'),
                  (3, '  {"currency": "EUR", "amount": -0.00005}  '),
@@ -258,10 +261,10 @@ def test_typed_lines(spark):
 
 
 def test_nest_uploads_writes_one_document_per_valid_upload(spark):
-    folder = uploads_dir(spark, [(["city"], FX1_BODY), (["nope"], FX1_BODY), (["city"], None)])
+    folder = uploads_dir(spark, [(["city"], SAMPLE_BODY), (["nope"], SAMPLE_BODY), (["city"], None)])
     nesting.nest_uploads(spark, folder)
     root = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir"), "nested", "json_uploads")
     newest = sorted(os.listdir(root))[-1]
     docs = [loads(r["value"]) for r in spark.read.text(os.path.join(root, newest)).collect()]
     assert [d["upload_id"] for d in docs] == [1]
-    assert docs[0]["tree"] == FX1_EXPECTED[("city",)]
+    assert docs[0]["tree"] == SAMPLE_TREES[("city",)]

@@ -135,7 +135,7 @@ def load_transactions_stamped(spark: SparkSession, source_dir: str) -> DataFrame
     return rows_of_feed(transaction_tables(spark, source_dir)[0].current(LOADER), feed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements stating what a fresh load leaves in the typed tables.
 
 LOAD_EXCHANGE_RATES_SQL = REDUCED_FEEDS_SQL + """

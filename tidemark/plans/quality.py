@@ -76,7 +76,7 @@ def unconverted_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_first.select("id", "user_id", "currency", "ts", reason.alias("reason"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements stating what each report returns (see ``REDUCED_FEEDS_SQL``).
 
 DUPLICATE_RATE_IDS_SQL = """

@@ -331,7 +331,7 @@ def spend_variant_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
             .orderBy(F.asc_nulls_last("user_id")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the raw feeds (views ``transactions`` and
 # ``exchange_rates``) that state what each job returns; tests compare them.
 # ``t``/``r`` are the reduced feeds, ``g`` the GBP quotes with ties reduced to

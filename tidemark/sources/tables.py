@@ -1,7 +1,7 @@
 """Typed readers for the feeds the jobs consume.
 
 Each feed is read with its declared schema, never with inference, so a file
-that drifts from the contract fails loudly instead of changing column types.
+that drifts from its declared schema fails loudly instead of changing column types.
 Timestamps are wall-clock values (``TIMESTAMP_NTZ``).
 """
 
@@ -98,7 +98,7 @@ def is_target(col: Column, target: str = "GBP") -> Column:
     return F.coalesce(col == F.lit(target), F.lit(False))
 
 
-# Reference SQL (DuckDB dialect) for the reduction above: the latest version
+# SQL (DuckDB dialect) stating the reduction above: the latest version
 # of every id, ties on loaded_at broken by the remaining columns as
 # :func:`latest_version` breaks them.  Query SQL elsewhere starts with it.
 REDUCED_FEEDS_SQL = """

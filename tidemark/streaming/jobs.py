@@ -246,7 +246,7 @@ def nest_record_lines_stream(spark: SparkSession, source_dir: str,
     return results.current()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # What each stream leaves once its whole input is read, in DuckDB SQL.
 
 STAMP_STREAM_SQL = ARRIVAL_STAMPS_SQL + """
