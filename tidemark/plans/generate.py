@@ -1,6 +1,6 @@
 """Stand-in volume data: a day of jittered rate quotes and transactions
-appended to the typed tables, drawn the way the original loader scripts
-drew them.
+appended to the typed tables, drawn by fixed rules (one quote a minute, one
+transaction a second, integer-arithmetic rates and amounts).
 
 Values are drawn from ``xxhash64(seed, row, draw)`` rather than ``rand()``,
 so a row's values depend only on its index and the seed, not on how Spark
