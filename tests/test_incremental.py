@@ -151,3 +151,10 @@ def test_line_stream_over_several_micro_batches(spark):
     assert norm(streamed) == norm(batch)
     assert norm(batch)[(2, "GBP")][1] == {"FR": {"Lyon": [{"amount": 1}, {"amount": 2}],
                                                  "Nice": [{"amount": 1}, {"amount": 2}]}}
+
+
+def test_generate_rates_drops_all_when_a_ts_is_null(spark):
+    # NOT IN against a list holding NULL is never true, so no candidate is kept.
+    rates = rate_rows(SEED_RATES) + [(99, None, "USD", "GBP", D("0.5"), LATER)]
+    folder = feeds_dir(spark, rates, tx_rows(SEED_TX))
+    assert generate.generate_rates(spark, folder).count() == 0

@@ -268,3 +268,18 @@ def test_nest_uploads_writes_one_document_per_valid_upload(spark):
     docs = [loads(r["value"]) for r in spark.read.text(os.path.join(root, newest)).collect()]
     assert [d["upload_id"] for d in docs] == [1]
     assert docs[0]["tree"] == SAMPLE_TREES[("city",)]
+
+
+def test_nest_transactions_groups_by_currency_and_user(spark):
+    folder = data_dir("sf0.001")
+    got = {(r["currency"], r["user_id"]): [x["id"] for x in json.loads(r["transactions"])]
+           for r in nesting.nest_transactions(spark, folder).collect()}
+    con = duckdb.connect()
+    rows = con.sql(f"""
+        SELECT coalesce(currency, 'null'), coalesce(CAST(user_id AS VARCHAR), 'null'), list(id ORDER BY id)
+        FROM (SELECT DISTINCT id, currency, user_id FROM (
+              SELECT *, max(loaded_at) OVER (PARTITION BY id) AS m FROM '{folder}/transactions.parquet')
+              WHERE loaded_at = m)
+        GROUP BY 1, 2""").fetchall()
+    want = {(c, u): list(ids) for c, u, ids in rows}
+    assert got == want
