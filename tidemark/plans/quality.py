@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import varchar_fits
 from tidemark.operators.asof import asof_join
+from tidemark.operators.segments import ts_micros
 from tidemark.sources.tables import (
     REDUCED_FEEDS_SQL, feed_size, gbp_quotes, is_target, read_rates, read_transactions, reduced_rates, reduced_transactions)
 
@@ -76,6 +77,25 @@ def unconverted_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_first.select("id", "user_id", "currency", "ts", reason.alias("reason"))
 
 
+# A quote older than this at the time of the fact counts as stale.
+STALE_AFTER_SECONDS = 3600
+
+
+def stale_rate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions converted at a GBP quote more than an hour older than
+    the transaction, with the quote used and its age in seconds: the effect
+    of gaps in the rate feed on spend totals."""
+    facts = reduced_transactions(spark, source_dir)
+    quotes = gbp_quotes(reduced_rates(spark, source_dir))
+    rated = asof_join(facts, quotes, ["currency"], ["from_currency"],
+                      {"er_id": "id", "quote_ts": "ts"}, how="inner",
+                      size_hint=feed_size(spark, source_dir))
+    age = ((ts_micros("ts") - ts_micros("quote_ts")) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return (rated.withColumn("age_seconds", age)
+            .where(F.col("age_seconds") > F.lit(STALE_AFTER_SECONDS))
+            .select("id", "user_id", "currency", "ts", "er_id", "quote_ts", "age_seconds"))
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements stating what each report returns (see ``REDUCED_FEEDS_SQL``).
 
@@ -120,3 +140,10 @@ SELECT a.id, a.user_id, a.currency, a.ts,
 FROM a LEFT JOIN fq ON a.currency = fq.from_currency
 WHERE a.currency IS DISTINCT FROM 'GBP' AND a.gid IS NULL
 """
+
+STALE_RATE_TRANSACTIONS_SQL = REDUCED_FEEDS_SQL + """
+SELECT t.id, t.user_id, t.currency, t.ts, g.id AS er_id, g.ts AS quote_ts,
+       CAST((epoch_us(t.ts) - epoch_us(g.ts)) / 1000000 AS DECIMAL(18,6)) AS age_seconds
+FROM t ASOF JOIN g ON t.currency = g.from_currency AND t.ts >= g.ts
+WHERE epoch_us(t.ts) - epoch_us(g.ts) > 3600000000
+"""
