@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 
 from tidemark.session import job_dir
 
+# Layout version of the table folders; a change of folder layout or of the
+# meaning of stored rows moves tables to a new root instead of misreading
+# what an older version wrote.
+LAYOUT = "v1"
+
 _SNAP = re.compile(r"^(snap|add)-(\d{10})-(-?\d+)-([a-z_]+)$")
 
 
@@ -43,7 +48,7 @@ class SnapshotTable:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str, name: str, schema: str) -> "SnapshotTable":
-        return cls(spark, job_dir(spark, "tables", source_tag(source_dir), name), schema)
+        return cls(spark, job_dir(spark, "tables", LAYOUT, source_tag(source_dir), name), schema)
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
