@@ -34,7 +34,7 @@ from tidemark.operators.segments import (
 # Order value of an unbounded point: after every quote with the same ts.
 AFTER_ALL = (1 << 63) - 1
 # Candidates kept per quote for the load-time-visible join.
-LOOKBACK = 16
+LOOKBACK = 4
 
 
 def _keys(n: int) -> list[str]:
