@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import varchar_fits
+from tidemark.functions.columns import exact_gbp, exact_sum, rate_or_one, varchar_fits
 from tidemark.operators.asof import asof_join
 from tidemark.operators.segments import ts_micros
 from tidemark.sources.tables import (
@@ -96,6 +96,26 @@ def stale_rate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("id", "user_id", "currency", "ts", "er_id", "quote_ts", "age_seconds"))
 
 
+def spend_by_rate_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per user in GBP split by the age of the quote each transaction
+    was converted at: ``minute`` (under a minute), ``hour``, ``day``,
+    ``older``, or ``none`` when no quote applied (converted at 1)."""
+    facts = reduced_transactions(spark, source_dir)
+    quotes = gbp_quotes(reduced_rates(spark, source_dir))
+    rated = asof_join(facts, quotes, ["currency"], ["from_currency"],
+                      {"er_id": "id", "rate": "rate", "quote_ts": "ts"},
+                      size_hint=feed_size(spark, source_dir))
+    age = ts_micros("ts") - ts_micros("quote_ts")
+    band = (F.when(F.col("er_id").isNull(), "none")
+            .when(age < F.lit(60_000_000), "minute")
+            .when(age < F.lit(3_600_000_000), "hour")
+            .when(age < F.lit(86_400_000_000), "day")
+            .otherwise("older"))
+    return (rated.groupBy("user_id", band.alias("rate_age"))
+            .agg(exact_sum(exact_gbp("amount", rate_or_one("rate"))).alias("total_spent_gbp"),
+                 F.count(F.lit(1)).alias("transactions")))
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements stating what each report returns (see ``REDUCED_FEEDS_SQL``).
 
@@ -147,3 +167,15 @@ SELECT t.id, t.user_id, t.currency, t.ts, g.id AS er_id, g.ts AS quote_ts,
 FROM t ASOF JOIN g ON t.currency = g.from_currency AND t.ts >= g.ts
 WHERE epoch_us(t.ts) - epoch_us(g.ts) > 3600000000
 """
+
+SPEND_BY_RATE_AGE_SQL = REDUCED_FEEDS_SQL + """,
+a AS (SELECT t.user_id, t.amount, g.id AS er_id, g.rate, epoch_us(t.ts) - epoch_us(g.ts) AS age
+      FROM t ASOF LEFT JOIN g ON t.currency = g.from_currency AND t.ts >= g.ts)
+SELECT user_id,
+       CASE WHEN er_id IS NULL THEN 'none' WHEN age < 60000000 THEN 'minute'
+            WHEN age < 3600000000 THEN 'hour' WHEN age < 86400000000 THEN 'day'
+            ELSE 'older' END AS rate_age,
+       SUM(CAST(amount AS DECIMAL(28,4)) * COALESCE(rate, 1)) AS total_spent_gbp,
+       count(*) AS transactions
+FROM a GROUP BY 1, 2
+"""
