@@ -7,7 +7,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: timestamps are wall-clock (NTZ) and compared in
 # UTC, arithmetic overflows raise instead of wrapping, AQE re-plans joins and
@@ -44,33 +44,44 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
-_LOCAL_MARK = "tidemark-local-checkpoints"
 WORK_DIR_KEY = "tidemark.work.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, written tables and quarantine output.
 
-    On a cluster this is ``spark.checkpoint.dir``, which must name a folder all
-    executors can reach; the session setting ``tidemark.work.dir`` can point
-    one session's tables elsewhere.  Only when neither is set (a local run or
-    a test) is a fresh temporary folder created and registered as the
-    checkpoint folder.
+    The session setting ``tidemark.work.dir`` comes first, then the setting
+    ``spark.checkpoint.dir``, then a folder given to
+    ``SparkContext.setCheckpointDir``.  All executors must reach it, so a
+    cluster session without any of them is an error; only a local session
+    (one machine, such as a test) gets a fresh temporary folder.  Reliable
+    checkpoints work after this call whichever setting named the folder.
     """
     sc = spark.sparkContext
+    registered = sc.getCheckpointDir()
     base = spark.conf.get(WORK_DIR_KEY, None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and registered:
+        base = registered.rstrip("/").rpartition("/")[0]  # Spark adds a folder of its own
     if not base:
-        registered = sc.getCheckpointDir()
-        if registered and _LOCAL_MARK in registered:
-            base = registered[: registered.index(_LOCAL_MARK)]
-        else:
-            base = tempfile.mkdtemp(prefix="tidemark-")
-            sc.setCheckpointDir(os.path.join(base, _LOCAL_MARK))
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(
+                "set spark.checkpoint.dir (or tidemark.work.dir) to a folder that the "
+                "driver and all executors share")
+        base = tempfile.mkdtemp(prefix="tidemark-")
+    if not registered:
+        sc.setCheckpointDir(base)
     if base.startswith("file:"):
-        base = base[len("file:"):]
+        base = "/" + base[len("file:"):].lstrip("/")
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, with its
+    lineage cut: a lost executor costs only the tasks it was running."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the work folder for one job's outputs."""
     path = os.path.join(work_dir(spark), *parts)
