@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.signature_tree import SignatureTree
-from tidemark.llm.words import mix, shingle_sets
+from tidemark.llm.words import in_slices, mix, shingle_sets
 from tidemark.session import checkpointed
 
 CHUNK_SETS = 1000
@@ -43,7 +43,7 @@ def _sketches(words: int, percent: int):
     many prefix shingles a linked partner shares at least, and how many of
     them may be left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             columns = [[] for _ in range(6)]
             for tokens in shingle_sets(batch["text"], words):
                 size = len(tokens)

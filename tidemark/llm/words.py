@@ -8,14 +8,17 @@ an Arrow string column is hashed in place, without a Python object per word.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _SPAN_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 23
 
 
 @functools.cache
@@ -59,6 +62,18 @@ def _span_hashes(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray,
     return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs of about 8 MB of text, or one longer
+    text, so that what a task works on at once does not grow with the batch."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        run = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(cuts, cuts[1:]):
+            if end > begin:
+                yield batch.slice(begin, end - begin)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a string column, in order, and where each
     row's words begin (one more entry than rows).  A NULL text has no words.
