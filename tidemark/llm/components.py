@@ -43,3 +43,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
     return nodes.join(down.select(F.col("a").alias("node"), "b"), "node", "left").select(
         "node", F.coalesce("b", "node").alias("component"))
+
+
+def block_cells(blocks: DataFrame, chunk_size: int) -> DataFrame:
+    """``(node, chunk, block, i, j)`` from ``(node, block)``: blocks of two nodes or
+    more are dealt into chunks of about ``chunk_size``, and every pair of
+    chunks, also a chunk with itself, becomes a cell that one task can hold."""
+    chunks = blocks.groupBy("block").agg(F.count("*").alias("nodes")).where("nodes > 1").select(
+        "block", F.ceil(F.col("nodes") / chunk_size).cast("int").alias("chunks"))
+    return blocks.join(chunks, "block").withColumn("chunk", F.expr("pmod(xxhash64(node), chunks)")).withColumn(
+        "other", F.explode(F.expr("sequence(0, chunks - 1)"))).select(
+        "node", "chunk", "block", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components
+from tidemark.llm.components import block_cells, connected_components
 from tidemark.llm.signature_tree import SignatureTree
 from tidemark.llm.words import in_slices, mix, shingle_sets
 from tidemark.session import checkpointed
@@ -108,11 +108,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
             F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"),
             F.first("needed").alias("needed"), F.first("spare").alias("spare")))
     blocks = connected_components(_candidate_links(nodes)).withColumnRenamed("component", "block")
-    chunks = blocks.groupBy("block").agg(F.count("*").alias("sets")).where("sets > 1").select(
-        "block", F.ceil(F.col("sets") / CHUNK_SETS).cast("int").alias("chunks"))
-    placed = blocks.join(chunks, "block").withColumn("chunk", F.expr("pmod(xxhash64(node), chunks)"))
-    cells = placed.withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)"))).select(
-        "node", "block", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
+    cells = block_cells(blocks, CHUNK_SETS)
     links = (
         cells.join(texts.withColumnRenamed("doc_id", "node").where("node is not null"), "node")
         .groupBy("block", "i", "j")
