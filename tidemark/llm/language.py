@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
+# Shorter texts are repeated: a single copy may gain too little for the coder
+# to compress it at all, and then all languages would tie.
+_SHORT = 200
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -71,6 +74,8 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes]) ->
             if not words or not coders:
                 rows.append((UNDETERMINED, 0.0))
                 continue
+            if len(words) < _SHORT:
+                words = b" ".join([words] * 4)
             (best, lang), *others = sorted((len(c.compress(words)), lang) for lang, c in coders.items())
             rows.append((lang, 1 - best / others[0][0] if others else 1.0))
         return pd.DataFrame(rows, columns=["lang_pred", "score"])

@@ -24,11 +24,11 @@ from tidemark.llm.vectors import HAS_DIRECTION, matrix, unit_rows
 from tidemark.llm.words import mix
 from tidemark.session import checkpointed
 
-TABLES = 12
+TABLES = 16
 BLOCKS = 2
-NEIGHBOURS = 3
+NEIGHBOURS = 4
 # Cell width in units of the distance between two vectors that just link.
-CELL_WIDTH = 1.6
+CELL_WIDTH = 1.4
 CHUNK_VECTORS = 2000
 
 
@@ -57,36 +57,37 @@ def nearest_points(x: np.ndarray) -> np.ndarray:
 
 
 def lattice_cells(units: np.ndarray, least_cosine: float) -> np.ndarray:
-    """Cell numbers per row and table: the own cell first, then those with
-    one of the nearest neighbouring points in any of the blocks."""
+    """Cell numbers per row and table: the own cell first, then those where
+    one block has one of the points nearest to its own instead."""
     rng = np.random.Generator(np.random.PCG64(11))
     width = CELL_WIDTH * np.sqrt(2 - 2 * least_cosine)
     steps, tables = shortest_vectors(), []
     for _ in range(TABLES):
-        salts = rng.integers(1, 2**63, (BLOCKS, 8), dtype=np.uint64) | np.uint64(1)
-        keys = np.full((len(units), 1), rng.integers(2**63, dtype=np.uint64))
-        for salt in salts:
+        own_cell, moves = np.full(len(units), rng.integers(2**63, dtype=np.uint64)), []
+        for salt in rng.integers(1, 2**63, (BLOCKS, 8), dtype=np.uint64) | np.uint64(1):
             x = units @ rng.standard_normal((units.shape[1], 8)) / (np.sqrt(8) * width)
             own = nearest_points(x)
             likely = np.argsort(-((x - own) @ steps.T), axis=1, kind="stable")[:, :NEIGHBOURS]
-            points = np.concatenate([own[:, None], own[:, None] + steps[likely]], axis=1)
-            numbers = ((2 * points).astype(np.int64).view(np.uint64) * salt).sum(axis=2, dtype=np.uint64)
-            keys = mix(keys[:, :, None] + numbers[:, None, :]).reshape(len(units), -1)
-        tables.append(keys)
+
+            def number(points: np.ndarray) -> np.ndarray:
+                return ((2 * points).astype(np.int64).view(np.uint64) * salt).sum(axis=-1, dtype=np.uint64)
+            own_cell += number(own)
+            moves.append(number(steps)[likely])
+        tables.append(mix(own_cell[:, None] + np.concatenate([np.zeros((len(units), 1), np.uint64), *moves], axis=1)))
     return np.stack(tables, axis=1).view(np.int64)
 
 
-def _filed(least_cosine: float):
+def _filed(least_cosine: float, own_only: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK_VECTORS):
                 part = batch.slice(at, CHUNK_VECTORS)
                 cells = lattice_cells(unit_rows(matrix(part["embedding"])), least_cosine)
-                own = np.zeros(cells.shape, dtype=bool)
-                own[:, :, 0] = True
+                if own_only:
+                    cells = cells[:, :, :1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(part["node"].to_numpy(), cells[0].size)), pa.array(cells.ravel()),
-                     pa.array(own.ravel())], ["node", "cell", "own"])
+                    [pa.array(np.repeat(part["node"].to_numpy(), cells[0].size)), pa.array(cells.ravel())],
+                    ["node", "cell"])
     return run
 
 
@@ -138,11 +139,10 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> Da
     rows = checkpointed(vectors.select(
         F.monotonically_increasing_id().alias("node"), F.col("vec_id").cast("long"), "embedding"))
     usable = rows.where(HAS_DIRECTION).select("node", "embedding")
-    filed = checkpointed(usable.mapInArrow(_filed(least_cosine), "node long, cell long, own boolean"))
-    first = filed.groupBy("cell").agg(
-        F.min(F.when(F.col("own"), F.col("node"))).alias("b"), F.count("*").alias("nodes")).where(
-        "b is not null and nodes > 1").drop("nodes")
-    shared = filed.join(first, "cell").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    filed = usable.mapInArrow(_filed(least_cosine, own_only=False), "node long, cell long")
+    first = usable.mapInArrow(_filed(least_cosine, own_only=True), "node long, cell long").groupBy("cell").agg(
+        F.min("node").alias("b"))
+    shared = checkpointed(filed.join(first, "cell").where("node <> b").select(F.col("node").alias("a"), "b").distinct())
     blocks = connected_components(shared).withColumnRenamed("component", "block")
     compared = checkpointed(
         block_cells(blocks, CHUNK_VECTORS).join(usable, "node").groupBy("block", "i", "j")
