@@ -36,12 +36,13 @@ def test_sample_trees_at_every_depth(spark):
         assert got[i] == ("ok", SAMPLE_TREES[lv]), lv
 
 
+# Two records of the public exercise that the sample data comes from.
 TWO_ROWS = ('[{"city": "Paris", "country": "FR", "currency": "EUR", "amount": 20},'
             ' {"city": "Lyon", "country": "FR", "currency": "EUR", "amount": 11.4}]')
 
 
 def test_statuses_in_documented_order(spark):
-    # Made-up bodies, some deliberately truncated or of the wrong shape.
+    # Beside TWO_ROWS, bodies are made up, some deliberately truncated or misshapen.
     cases = [
         (["country"], None, "no_file"),
         ([], TWO_ROWS, "no_levels"),

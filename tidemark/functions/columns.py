@@ -74,13 +74,20 @@ def plain_number_text(text) -> Column:
     """Shortest plain decimal text of a JSON number given as text.
 
     ``20.0`` gives ``20``, ``11.40`` gives ``11.4``, ``1.5E3`` gives ``1500``.
-    Numbers in exponent form are widened through decimal(38,18) when they fit.
+    Exponents move the decimal point within the digits as written, so no size
+    or precision is lost.
     """
     t = _col(text)
-    expanded = F.when(
-        t.rlike("[eE]"),
-        F.coalesce(t.try_cast("decimal(38,18)").cast("string"), t),
-    ).otherwise(t)
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(t, r"^(-?)(\d+)(?:\.(\d+))?[eE]([+-]?\d+)$", group)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    moved = (
+        F.when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))))
+    expanded = F.when(t.rlike("[eE]"), F.concat(part(1), moved)).otherwise(t)
     no_zeros = F.when(expanded.contains("."),
                       F.regexp_replace(F.regexp_replace(expanded, "0+$", ""), "\\.$", "")
                       ).otherwise(expanded)

@@ -35,7 +35,9 @@ _SNAP = re.compile(r"^(snap|add)-(\d{10})-(-?\d+)-([a-z_]+)$")
 def source_tag(source_dir: str) -> str:
     """Short stable name for a source folder, to keep tables of different
     sources apart inside one work folder."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    # A remote path has nothing to do with the folder the program runs in.
+    path = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
 class SnapshotTable:

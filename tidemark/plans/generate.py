@@ -4,12 +4,14 @@ transaction a second, integer-arithmetic rates and amounts).
 
 Values are drawn from ``xxhash64(seed, row, draw)`` rather than ``rand()``,
 so a row's values depend only on its index and the seed, not on how Spark
-partitions the work or on retries after a lost executor.
+partitions the work or on retries after a lost executor.  Every run draws a
+new seed unless it is given one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,6 @@ from tidemark.sources.tables import feed_size, gbp_quotes, read_rates, read_tran
 
 DAY_START = dt.datetime(2018, 4, 1, 0, 0, 0)
 DAY_END = dt.datetime(2018, 4, 2, 0, 0, 0)
-SEED = 20180401
 
 
 def uniform(seed: int, row: Column, draw: int) -> Column:
@@ -41,7 +42,7 @@ def _max_id(frames: list[DataFrame]) -> int:
     return best
 
 
-def generate_rates(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
+def generate_rates(spark: SparkSession, source_dir: str, seed: int | None = None) -> DataFrame:
     """One EUR or USD quote to GBP per minute of 2018-04-01 (both midnights
     included), jittered by 0-59 whole seconds, rate 0 or 2.
 
@@ -50,6 +51,7 @@ def generate_rates(spark: SparkSession, source_dir: str, seed: int = SEED) -> Da
     get ids above the greatest existing id and are appended to the typed
     rates table; the function returns them.
     """
+    seed = random.randrange(2**31) if seed is None else seed
     feed = read_rates(spark, source_dir)
     table, _ = rate_tables(spark, source_dir)
     if not table.exists():
@@ -80,11 +82,12 @@ def generate_rates(spark: SparkSession, source_dir: str, seed: int = SEED) -> Da
     return out
 
 
-def generate_transactions(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
+def generate_transactions(spark: SparkSession, source_dir: str, seed: int | None = None) -> DataFrame:
     """One transaction per second of 2018-04-01 (86,401 rows), jittered by
     up to 5 seconds, user 0-1000, EUR or USD, whole amounts 0-100, with ids
     above the greatest existing id, stamped with the GBP quote in force and
     appended to the typed transactions table; the function returns them."""
+    seed = random.randrange(2**31) if seed is None else seed
     feed = read_transactions(spark, source_dir)
     rates = read_rates(spark, source_dir)
     table, _ = transaction_tables(spark, source_dir)

@@ -68,20 +68,20 @@ def _apply(table: SnapshotTable, quarantine: SnapshotTable, newer: DataFrame, fi
     newer_ids = newer.select(F.col("id").alias("_id")).distinct()
     current = table.current()
     kept = current.join(newer_ids, current["id"] == newer_ids["_id"], "left_anti")
+    # The table comes first: after a stop between the two commits, the rejected
+    # versions are still newer than all stored ones, so a retry brings them in.
+    table.commit(kept.unionByName(typed.select(*current.columns)), batch, LOADER)
     bad = newer.where(~fits)
     if not bad.isEmpty():
         q_cur = quarantine.current()
         merged_q, _ = upsert(q_cur, bad.select(*q_cur.columns), "id", "loaded_at")
         quarantine.commit(merged_q, batch, LOADER)
-    table.commit(kept.unionByName(typed.select(*current.columns)), batch, LOADER)
 
 
 def apply_rate_batch(spark: SparkSession, source_dir: str, feed_rows: DataFrame,
                      batch: int = -1) -> None:
     """Apply rate feed rows (any mix of versions) to the typed rates table."""
     table, quarantine = rate_tables(spark, source_dir)
-    if already_applied(table, batch):
-        return
     versions = latest_version(feed_rows)
     newer = newer_than_stored(versions, [table.current(), quarantine.current()]).checkpoint(eager=True)
     if newer.isEmpty():
@@ -114,8 +114,6 @@ def apply_transaction_batch(spark: SparkSession, source_dir: str, feed_rows: Dat
     version with the GBP quote in force among ``rates`` rows loaded no later
     than it.  A supplied ``er_id`` is replaced by the stamp."""
     table, quarantine = transaction_tables(spark, source_dir)
-    if already_applied(table, batch):
-        return
     versions = latest_version(feed_rows)
     newer = newer_than_stored(versions, [table.current(), quarantine.current()]).checkpoint(eager=True)
     if newer.isEmpty():
@@ -183,14 +181,13 @@ def backfill_er_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     table, _ = transaction_tables(spark, source_dir)
     if not table.exists():
         apply_transaction_batch(spark, source_dir, read_transactions(spark, source_dir), rates)
+    # Stored codes are cut to their column's width, so stored rows are stamped
+    # by what they hold, not by what the feed said.
     stored = table.current()
-    upd = changed.select(F.col("id").alias("_id"), "new_er_id")
-    hit = stored.join(upd, stored["id"] == upd["_id"], "inner")
-    differs = hit.where(~F.col("er_id").eqNullSafe(F.col("new_er_id")))
-    if not differs.isEmpty():
-        rest = stored.join(upd, stored["id"] == upd["_id"], "left_anti")
-        updated = hit.withColumn("er_id", F.col("new_er_id")).select(*stored.columns)
-        table.commit(rest.unionByName(updated), writer="backfill")
+    restamped = asof_join(stored, gbp, ["currency"], ["from_currency"], {"new_er_id": "id"},
+                          size_hint=hint).checkpoint(eager=True)
+    if not restamped.where(~F.col("er_id").eqNullSafe(F.col("new_er_id"))).isEmpty():
+        table.commit(restamped.withColumn("er_id", F.col("new_er_id")).select(*stored.columns), writer="backfill")
     return changed
 
 BACKFILL_ER_IDS_SQL = ARRIVAL_STAMPS_SQL + """,

@@ -12,19 +12,30 @@ record's own key set is visible.  All of it runs in the JVM per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_MAP = "map<string,variant>"
 
 
+def whole_json(column: str) -> Column:
+    """Variant of a text that is one JSON value and nothing else, else NULL.
+
+    ``try_parse_json`` stops after the first value.  So the text is parsed as
+    the first of two array elements; the second, a digest of the text, is in
+    its place only if the text was exactly one value."""
+    pair = f"""try_parse_json(concat('[', {column}, ',"', md5({column}), '"]'))"""
+    return F.expr(
+        f"case when try_variant_get({pair}, '$[1]', 'string') = md5({column}) "
+        f"and size(try_variant_get({pair}, '$', 'array<variant>')) = 2 then try_parse_json({column}) end")
+
+
 def parsed_uploads(uploads: DataFrame) -> DataFrame:
     """Uploads with ``parsed`` (variant of the body, NULL when it is not
     JSON), ``elements`` (array of variants, NULL when not an array) and
     ``parse_status``: ``no_file``, ``malformed``, ``not_array`` or ``array``.
     ``not_array`` also covers an array with an element that is not an object."""
-    parsed = F.expr("try_parse_json(body)")
-    df = uploads.withColumn("parsed", parsed)
+    df = uploads.withColumn("parsed", whole_json("body"))
     df = df.withColumn("elements", F.expr("try_variant_get(parsed, '$', 'array<variant>')"))
     objects_only = F.forall(
         "elements", lambda e: F.schema_of_variant(e).startswith("OBJECT"))
@@ -64,7 +75,7 @@ def first_upload_record(uploads: DataFrame) -> DataFrame:
     """The first element of each upload body as a record map (NULL when the
     body is not an array or its first element is not an object), without
     exploding the array."""
-    df = uploads.withColumn("parsed", F.expr("try_parse_json(body)"))
+    df = uploads.withColumn("parsed", whole_json("body"))
     return df.withColumn("first", F.expr(
         f"case when try_variant_get(parsed, '$', 'array<variant>') is null then null "
         f"else try_variant_get(parsed, '$[0]', '{RECORD_MAP}') end"))
@@ -74,18 +85,17 @@ def line_records(lines: DataFrame) -> DataFrame:
     """Landed lines with ``blank`` (NULL or only white space), ``record``
     (``MAP<STRING,VARIANT>`` when the line is one JSON object, else NULL) and
     ``is_object``."""
-    blank = F.col("line").isNull() | (F.trim(F.col("line")) == "")
-    v = F.expr("try_parse_json(line)")
-    rec = F.expr(f"try_variant_get(try_parse_json(line), '$', '{RECORD_MAP}')")
+    blank = F.col("line").isNull() | ~F.col("line").rlike(r"\S")
+    rec = F.expr(f"try_variant_get(_v, '$', '{RECORD_MAP}')")
     return (lines.withColumn("blank", blank)
-            .withColumn("_v", v)
+            .withColumn("_v", whole_json("line"))
             .withColumn("record", F.when(F.col("_v").isNotNull()
                                          & F.schema_of_variant(F.col("_v")).startswith("OBJECT"), rec))
             .withColumn("is_object", F.col("record").isNotNull())
             .drop("_v"))
 
 
-def sorted_keys(record) -> "F.Column":
+def sorted_keys(record) -> Column:
     """Top-level keys of a record map sorted by code point (UTF-8 byte order
     is code point order)."""
     rec = F.col(record) if isinstance(record, str) else record
