@@ -65,7 +65,7 @@ def _sketches(words: int, percent: int):
 def _cell_links(words: int, percent: int):
     def run(cell: pa.Table) -> pa.Table:
         ids = cell["node"].to_numpy()
-        sets = [s for part in cell["text"].chunks for s in shingle_sets(part, words)]
+        sets = [s for part in in_slices(cell.select(["text"]).to_batches()) for s in shingle_sets(part["text"], words)]
         links = SignatureTree(sets, percent).links()
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())})

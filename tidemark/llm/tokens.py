@@ -20,7 +20,7 @@ _WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|
 _OTHER = re.compile("[^\\x00-\\x1b\\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ‐-⁞₠-₿]")
 _CUT = re.compile(r"(?<=\S)\s")
 _SPAN_CHARS = 1 << 20
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 150_000
 
 
 def _spans(text: str) -> Iterator[str]:

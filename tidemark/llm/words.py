@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
-_SPAN_BYTES = 1 << 21
-_SLICE_BYTES = 1 << 23
+_SPAN_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 22
 
 
 @functools.cache
@@ -63,7 +63,7 @@ def _span_hashes(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray,
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in runs of about 8 MB of text, or one longer
+    """The rows of ``batches`` in runs of about 4 MB of text, or one longer
     text, so that what a task works on at once does not grow with the batch."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
