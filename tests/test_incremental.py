@@ -141,7 +141,7 @@ def test_line_stream_over_several_micro_batches(spark):
     # Two part files, so the stream reads them as two micro-batches.
     spark.createDataFrame(early + late_1, SCHEMAS["record_lines"]).coalesce(1).write.parquet(target)
     spark.createDataFrame(late_2, SCHEMAS["record_lines"]).coalesce(1).write.mode("append").parquet(target)
-    streamed = jobs.nest_record_lines_stream(spark, folder, idle=dt.timedelta(minutes=10)).collect()
+    streamed = jobs.nest_record_lines_stream(spark, folder).collect()
     batch = nesting.nest_record_lines(spark, folder).collect()
 
     def norm(rows):
@@ -152,6 +152,14 @@ def test_line_stream_over_several_micro_batches(spark):
     assert norm(batch)[(2, "GBP")][1] == {"FR": {"Lyon": [{"amount": 1}, {"amount": 2}],
                                                  "Nice": [{"amount": 1}, {"amount": 2}]}}
 
+    # A line that lands later belongs to its file all the same.
+    late_3 = [(30, 1, 4, "a.jsonl", rec.format(c="EUR", t="Nice", a=9), t0 + dt.timedelta(days=1))]
+    spark.createDataFrame(late_3, SCHEMAS["record_lines"]).coalesce(1).write.mode("append").parquet(target)
+    again = jobs.nest_record_lines_stream(spark, folder).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, nesting.nest_record_lines(spark, folder).collect()))
+    assert any("Nice" in r.subtree for r in again if r.file_id == 1)
+
+
 
 def test_generate_rates_drops_all_when_a_ts_is_null(spark):
     # NOT IN against a list holding NULL is never true, so no candidate is kept.

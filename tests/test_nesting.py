@@ -284,3 +284,20 @@ def test_nest_transactions_groups_by_currency_and_user(spark):
         GROUP BY 1, 2""").fetchall()
     want = {(c, u): list(ids) for c, u, ids in rows}
     assert got == want
+
+
+def test_only_whole_json_values_count(spark):
+    # Made-up texts: second values after the first, blanks, large numbers.
+    from tidemark.functions.columns import plain_number_text
+    from tidemark.sources.json_records import line_records
+
+    cases = {'{"a": 1}': True, ' {"a": 1}\t': True, '{"a": 1} {"a": 2}': False, '{"a": 1}, {"a": 2}': False,
+             '{"a": 1}]': False, '[1]': False, 'null': False, '{"a"': False}
+    lines = spark.createDataFrame([(t,) for t in [*cases, "\t", "\r"]], "line string")
+    got = {r.line: r for r in line_records(lines).select("line", "blank", "is_object").collect()}
+    assert {t: got[t].is_object for t in cases} == cases
+    assert got["\t"].blank and got["\r"].blank and not got["[1]"].blank
+    numbers = {"1.0E25": "1" + "0" * 25, "-1.5E-3": "-0.0015", "1.0E-20": "0." + "0" * 19 + "1", "1.25E1": "12.5",
+               "20.0": "20", "0.0": "0", "100": "100"}
+    df = spark.createDataFrame([(t,) for t in numbers], "t string")
+    assert {r.t: r.p for r in df.select("t", plain_number_text("t").alias("p")).collect()} == numbers

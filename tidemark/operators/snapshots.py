@@ -27,7 +27,7 @@ from tidemark.session import job_dir
 # Layout version of the table folders; a change of folder layout or of the
 # meaning of stored rows moves tables to a new root instead of misreading
 # what an older version wrote.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 _SNAP = re.compile(r"^(snap|add)-(\d{10})-(-?\d+)-([a-z_]+)$")
 

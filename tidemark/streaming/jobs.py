@@ -12,12 +12,11 @@ unchanged and recomputes exactly what was lost.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import exact_gbp, ntz, rate_or_one
+from tidemark.functions.columns import exact_gbp, rate_or_one
 from tidemark.operators.asof import latest_per_key
 from tidemark.operators.snapshots import SnapshotTable
 from tidemark.plans.loads import (
@@ -30,10 +29,6 @@ from tidemark.sources.tables import (
     reduced_rates)
 from tidemark.streaming.feeds import feed_stream, run_available, stream_checkpoint
 
-# A landed file counts as complete once no line of it has arrived for this
-# long, measured on ``received_at``, or when the stream has been read to the end.
-FILE_IDLE = dt.timedelta(hours=1)
-
 
 def _table(spark: SparkSession, source_dir: str, name: str, schema: str) -> SnapshotTable:
     return SnapshotTable.for_source(spark, source_dir, name, schema)
@@ -208,41 +203,26 @@ def nest_uploads_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return results.current()
 
 
-def nest_record_lines_stream(spark: SparkSession, source_dir: str,
-                             idle: dt.timedelta = FILE_IDLE) -> DataFrame:
-    """Nest landed files by currency, country and city as their lines
-    arrive.  Lines wait in a pending table until their file is complete: no
-    line of it for ``idle`` (on ``received_at``) before the newest line seen,
-    or the end of the stream.  Each complete file is answered once."""
-    pending_t = _table(spark, source_dir, "record_lines_pending", RECORD_LINES_SCHEMA)
+def nest_record_lines_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nest landed files by currency, country and city.  Lines are kept as
+    they arrive; once all input at hand is read, every file with new lines is
+    answered from all its lines.  Lines that come in a later run replace the
+    answer of their file."""
+    landed = _table(spark, source_dir, "record_lines_landed", f"{RECORD_LINES_SCHEMA}, batch BIGINT")
     results = _table(spark, source_dir, "nest_record_lines_results", LINE_RESULT_SCHEMA)
 
-    def flush(lines: DataFrame, files: DataFrame, batch_id: int) -> None:
-        done = results.current()
-        todo = files.join(done.select("file_id"), "file_id", "left_anti")
-        if todo.isEmpty():
-            return
-        answer = nest_line_frame(line_records(lines.join(todo, "file_id", "left_semi")))
-        results.append(answer, batch_id)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = pending_t.current()
-        lines = pending.unionByName(batch).dropDuplicates(["line_id"]).checkpoint(eager=True)
-        newest = lines.agg(F.max("received_at")).first()[0]
-        if newest is None:
-            return
-        per_file = lines.groupBy("file_id").agg(F.max("received_at").alias("_last"))
-        complete = per_file.where(F.col("_last") < ntz(newest - idle)).select("file_id")
-        if not already_applied(results, batch_id):
-            flush(lines, complete, batch_id)
-        if not already_applied(pending_t, batch_id):
-            pending_t.commit(lines.join(complete, "file_id", "left_anti"), batch_id)
+        if not already_applied(landed, batch_id):
+            landed.append(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     run_available(feed_stream(spark, source_dir, "record_lines"), handle,
                   stream_checkpoint(results, "nest_record_lines_stream"))
-    rest = pending_t.current()
-    # The whole stream has been read: every pending file is now complete.
-    flush(rest, rest.select("file_id").distinct(), (results.last_batch() or 0))
+    lines, answered = landed.current(), results.last_batch()
+    files = lines.where(F.col("batch") > (-1 if answered is None else answered)).select("file_id").distinct()
+    if not files.isEmpty():
+        own = lines.join(files, "file_id", "left_semi").drop("batch").dropDuplicates(["line_id"])
+        others = results.current().join(files, "file_id", "left_anti")
+        results.commit(others.unionByName(nest_line_frame(line_records(own))), landed.last_batch())
     return results.current()
 
 
