@@ -24,8 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass first links larger neighbours to the smallest one, then every
     node's smaller neighbours; stars remain after a few passes (logarithmic
-    in the longest chain).  Passes are checkpointed.
+    in the longest chain).  Links and passes are checkpointed, so the work
+    that finds the links is done once.
     """
+    links = checkpointed(links.select("a", "b"))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     down = links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
