@@ -3,8 +3,7 @@
 New words first take the greedy longest-match tokens.  A token sequence is the
 BPE encoding of its bytes exactly when every two neighbours, encoded together,
 come back as they are.  That is checked for all neighbours of all new words at
-once, against a growing table of tested pairs.  Only words with a failing pair
-go through the merges one by one.
+once.  Only words with a failing pair go through the merges one by one.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from pyspark.sql.types import StringType
 
 from tidemark.llm.tokens import WordEncoder
 
+_SHORT_WORD = 50
+
 
 def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary of
@@ -44,17 +45,42 @@ class SpeculativeBpe:
         self.id_of = {b: i for i, b in self.bytes_of.items()}
         self.bytes_of |= specials
         self._longest = max(map(len, self.id_of))
+        self._size = max(self.bytes_of) + 1
         self._merges = {}
+        # Per token: the rank of the merge that makes it (-1: a byte) and its halves.
+        self._made = np.full(self._size, -1, dtype=np.int64)
+        self._halves = np.zeros((2, self._size), dtype=np.int64)
         for rank, merge in enumerate(plain["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
-            self._merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
-        self._size = max(self.bytes_of) + 1
-        self._tested: dict[int, bool] = {}
+            pair, new = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
+            if self._made[new] >= 0 or rank <= self._made[list(pair)].max():
+                raise ValueError("every merge must make a new token from earlier ones")
+            self._merges[pair] = (rank, new)
+            self._made[new], self._halves[:, new] = rank, pair
+        keys = np.array([a * self._size + b for a, b in self._merges] + [np.iinfo(np.int64).max])
+        self._merge_ranks = np.argsort(keys)
+        self._merge_keys = keys[self._merge_ranks]
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: the earliest merge that applies, leftmost
         first, until none does."""
-        ids: list[int | None] = [self.id_of[word[i: i + 1]] for i in range(len(word))]
+        ids = [self.id_of[word[i: i + 1]] for i in range(len(word))]
+        if len(ids) > _SHORT_WORD:
+            return self._merge_long(ids)
+        merges, none = self._merges, (len(self._merges), -1)
+        options = [merges.get(pair, none) for pair in zip(ids, ids[1:])]
+        while options and (best := min(options)) is not none:
+            i = options.index(best)
+            ids[i: i + 2] = [best[1]]
+            del options[i]
+            if i:
+                options[i - 1] = merges.get((ids[i - 1], ids[i]), none)
+            if i < len(options):
+                options[i] = merges.get((ids[i], ids[i + 1]), none)
+        return ids
+
+    def _merge_long(self, ids: list[int | None]) -> list[int]:
+        """The same with a queue, whose time grows little faster than the word."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue = [(*m, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (m := self._merges.get((ids[i], ids[i + 1])))]
         queue = [(rank, i, new, a, b) for rank, new, i, a, b in queue]
@@ -82,9 +108,26 @@ class SpeculativeBpe:
             at = end
         return ids
 
-    def _compatible(self, pair: int) -> bool:
-        a, b = divmod(pair, self._size)
-        return self.merge(self.bytes_of[a] + self.bytes_of[b]) == [a, b]
+    def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the tokens ``a`` and ``b``, side by side, stay as they are.
+
+        Their merges are undone from the latest to the earliest.  If the two
+        tokens then next to the border could have merged before the step just
+        undone, they would have."""
+        valid, at = np.ones(len(a), dtype=bool), np.arange(len(a))
+        before = np.full(len(a), len(self._merges))
+        while len(at):
+            key = a * self._size + b
+            place = np.searchsorted(self._merge_keys, key)
+            merged = (self._merge_keys[place] == key) & (self._merge_ranks[place] < before)
+            valid[at[merged]] = False
+            made_a, made_b = self._made[a], self._made[b]
+            on = ~merged & (np.maximum(made_a, made_b) >= 0)
+            at, a, b, made_a, made_b = at[on], a[on], b[on], made_a[on], made_b[on]
+            left = made_a > made_b
+            before = np.where(left, made_a, made_b + 1)  # of equal merges the left one comes first
+            a, b = np.where(left, self._halves[1, a], a), np.where(left, b, self._halves[0, b])
+        return valid
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         raw = [w.encode() for w in words]
@@ -95,17 +138,9 @@ class SpeculativeBpe:
         inner = np.ones(len(flat), dtype=bool)
         inner[ends - 1] = False
         at = np.flatnonzero(inner)
-        pairs, which = np.unique(flat[at] * self._size + flat[at + 1], return_inverse=True)
-        verdicts = np.empty(len(pairs), dtype=bool)
-        for i, pair in enumerate(pairs.tolist()):
-            if (known := self._tested.get(pair)) is None:
-                known = self._tested[pair] = self._compatible(pair)
-            verdicts[i] = known
-        wrong = np.unique(np.searchsorted(ends, at[~verdicts[which]], "right"))
-        for i in wrong.tolist():
+        fits = self.compatible(flat[at], flat[at + 1])
+        for i in np.unique(np.searchsorted(ends, at[~fits], "right")).tolist():
             proposed[i] = self.merge(raw[i])
-        if len(self._tested) > 1_000_000:
-            self._tested.clear()
         return proposed
 
     def decode(self, ids: np.ndarray) -> str:
