@@ -10,6 +10,7 @@ hand on only sequences with much free space, which other groups can use.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ GROUP_PIECES = 100_000
 def _encoder(tokenizer_json: str) -> WordEncoder:
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would cost time and memory
     library = Tokenizer.from_str(tokenizer_json)
     library.no_truncation()
     library.no_padding()
