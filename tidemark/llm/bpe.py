@@ -44,7 +44,8 @@ class SpeculativeBpe:
         self.bytes_of = {i: bytes(map(to_byte.__getitem__, t)) for t, i in vocabulary.items() if i not in specials}
         self.id_of = {b: i for i, b in self.bytes_of.items()}
         self.bytes_of |= specials
-        self._longest = max(map(len, self.id_of))
+        # Length of the longest token for each three bytes that one begins with.
+        self._reach = {b[:3]: len(b) for b in sorted(self.id_of, key=len) if len(b) > 2}
         self._size = max(self.bytes_of) + 1
         self._merges = {}
         # Per token: the rank of the merge that makes it (-1: a byte) and its halves.
@@ -99,9 +100,9 @@ class SpeculativeBpe:
         return [i for i in ids if i is not None]
 
     def _longest_match(self, word: bytes) -> list[int]:
-        ids, at, known, longest = [], 0, self.id_of, self._longest
+        ids, at, known, reach = [], 0, self.id_of, self._reach
         while at < len(word):
-            end = min(len(word), at + longest)
+            end = min(len(word), at + reach.get(word[at: at + 3], 2))
             while (found := known.get(word[at:end])) is None:
                 end -= 1
             ids.append(found)
