@@ -3,7 +3,9 @@
 A text compresses best with a dictionary of its own language.  The model is
 one zstandard raw-content dictionary per language, cut from a bounded sample
 of labelled documents.  A text gets the language whose dictionary leaves it
-smallest, and the score says how clear the choice was.
+smallest, and the score says how clear the choice was.  Texts are compressed
+in blocks, each with the dictionary alone: a long text would otherwise teach
+the coder its own words, and all languages would come out alike.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ UNDETERMINED = "und"
 # Shorter texts are repeated: a single copy may gain too little for the coder
 # to compress it at all, and then all languages would tie.
 _SHORT = 200
+_BLOCK_BYTES = 1 << 14
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -76,7 +79,9 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes]) ->
                 continue
             if len(words) < _SHORT:
                 words = b" ".join([words] * 4)
-            (best, lang), *others = sorted((len(c.compress(words)), lang) for lang, c in coders.items())
+            blocks = [words[at: at + _BLOCK_BYTES] for at in range(0, len(words), _BLOCK_BYTES)]
+            (best, lang), *others = sorted(
+                (sum(len(c.compress(block)) for block in blocks), lang) for lang, c in coders.items())
             rows.append((lang, 1 - best / others[0][0] if others else 1.0))
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
     found = documents.withColumn("_found", identify(F.col("text").cast("string")))
