@@ -35,19 +35,23 @@ def fit_language_dictionaries(labelled: DataFrame, sample_documents: int = 400,
                               document_chars: int = 1500) -> dict[str, bytes]:
     """One dictionary per ``lang`` from rows of ``labelled(text, lang)``.
 
-    About ``sample_documents`` texts per language, chosen by a hash of the
-    text, give their first ``document_chars`` characters each.  Rows without
+    About ``sample_documents`` different texts per language, at least one,
+    chosen by a hash of the text, give their first ``document_chars``
+    characters each; copies of a text count once.  Rows without
     text or language are left out; a table without any gives no dictionary.
     """
     known = labelled.where("text is not null and lang is not null").select(
-        F.col("lang").cast("string"), F.col("text").cast("string"))
-    shares = {r.lang: min(1.0, sample_documents / r["count"]) for r in known.groupBy("lang").count().collect()}
-    if not shares:
+        F.col("lang").cast("string"), F.col("text").cast("string")).withColumn("hash", F.xxhash64("text"))
+    place = F.expr("pmod(hash, 1000000)")
+    found = known.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("texts"), F.min(place).alias("least"))
+    ends = {r.lang: max(sample_documents / r.texts * 1_000_000, r.least + 1.0) for r in found.collect()}
+    if not ends:
         return {}
-    share = F.create_map(*[F.lit(x) for pair in sorted(shares.items()) for x in pair])
-    sample = known.where(F.expr("pmod(xxhash64(text), 1000000)") < share[F.col("lang")] * 1_000_000)
+    end = F.create_map(*[F.lit(x) for pair in sorted(ends.items()) for x in pair])
+    sample = known.where(place < end[F.col("lang")]).select(
+        "lang", "hash", F.substring("text", 1, document_chars).alias("text")).dropDuplicates(["lang", "hash"])
     parts = defaultdict(list)
-    for row in sample.select("lang", F.substring("text", 1, document_chars).alias("text")).collect():
+    for row in sample.select("lang", "text").collect():
         parts[row.lang].append(normalized(row.text))
     return {lang: " ".join(sorted(texts)).encode() for lang, texts in sorted(parts.items())}
 
