@@ -71,17 +71,39 @@ def test_inner_asof_drops_unmatched(spark, seed):
     assert got == {k: v for k, v in brute(quotes, facts).items() if v is not None}
 
 
-@pytest.mark.parametrize("seed,lookback,n_segments", [(6, 16, None), (7, 2, None), (8, 1, 5)])
-def test_visible_asof_matches_brute_force(spark, seed, lookback, n_segments):
+@pytest.mark.parametrize("seed,fanout,n_segments", [(6, 128, None), (7, 2, None), (8, 3, 5)])
+def test_visible_asof_matches_brute_force(spark, seed, fanout, n_segments):
     quotes, facts = make_rows(seed)
     q = spark.createDataFrame(quotes, SCHEMA_Q)
     f = spark.createDataFrame(facts, SCHEMA_F)
     got = asof_join_visible(f, q, ["k"], ["k"], out="qid", fact_seen="seen", quote_seen="seen",
-                            lookback=lookback, n_segments=n_segments)
+                            fanout=fanout, n_segments=n_segments)
     assert got.count() == len(facts)
     assert {r["fid"]: r["qid"] for r in got.collect()} == brute(quotes, facts, visible=True)
 
 
+@pytest.mark.parametrize("replays", [1, 4, 9])
+def test_replayed_quote_counts_from_its_first_delivery(spark, replays):
+    day = dt.timedelta(days=1)
+    quotes = [(5, "A", BASE, BASE)] + [(5, "A", BASE, BASE + day * (i + 2)) for i in range(replays)]
+    f = spark.createDataFrame([(1, "A", BASE + day, BASE + day), (2, "A", BASE, BASE - day)], SCHEMA_F)
+    got = asof_join_visible(f, spark.createDataFrame(quotes, SCHEMA_Q), ["k"], ["k"], out="qid", fact_seen="seen",
+                            quote_seen="seen")
+    assert {r["fid"]: r["qid"] for r in got.collect()} == {1: 5, 2: None}
+
+
+def test_many_late_quotes_before_a_fact(spark):
+    minute = dt.timedelta(minutes=1)
+    late = [(i, "A", BASE + i * minute, BASE + 9000 * minute) for i in range(2, 3000)]
+    quotes = [(1, "A", BASE, BASE)] + late + [(3000, "A", BASE + 3000 * minute, BASE + 3000 * minute)]
+    f = spark.createDataFrame([(1, "A", BASE + 2999 * minute, BASE + 2999 * minute),
+                               (2, "A", BASE + 5000 * minute, BASE + 5000 * minute),
+                               (3, "A", BASE + 2500 * minute, BASE + 9000 * minute)], SCHEMA_F)
+    got = asof_join_visible(f, spark.createDataFrame(quotes, SCHEMA_Q), ["k"], ["k"], out="qid", fact_seen="seen",
+                            quote_seen="seen", fanout=8)
+    assert {r["fid"]: r["qid"] for r in got.collect()} == {1: 1, 2: 3000, 3: 2500}
+
+
 def test_validity_intervals_partition_time(spark):
     quotes, _ = make_rows(9)
     q = spark.createDataFrame(quotes, SCHEMA_Q)

@@ -21,20 +21,20 @@ either side matches nothing.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import work_dir
+from tidemark.session import checkpointed
 from tidemark.operators.segments import (
     ROWS_PER_SEGMENT, SEG, segment_boundaries, segmented_fill, with_segment)
 
 # Order value of an unbounded point: after every quote with the same ts.
 AFTER_ALL = (1 << 63) - 1
-# Candidates kept per quote for the load-time-visible join.
-LOOKBACK = 4
+# Children per node of the tree that finds earlier quotes by load time.
+FANOUT = 128
 
 
 def _keys(n: int) -> list[str]:
@@ -108,69 +108,108 @@ def asof_join_visible(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[s
                       quote_keys: Sequence[str], out: str = "er_id",
                       fact_ts: str = "ts", quote_ts: str = "ts", quote_id: str = "id",
                       fact_seen: str = "loaded_at", quote_seen: str = "loaded_at",
-                      lookback: int = LOOKBACK, rows_per_segment: int = ROWS_PER_SEGMENT,
+                      fanout: int = FANOUT, rows_per_segment: int = ROWS_PER_SEGMENT,
                       n_segments: int | None = None, size_hint: int | None = None) -> DataFrame:
     """As-of join that only sees quotes already loaded when the fact was.
 
     A fact stamped on arrival could only use quotes whose ``quote_seen`` is at
     or before its ``fact_seen``.  Among those with the same key and
     ``ts <= fact ts`` it takes the greatest ts, then the greatest id, and
-    writes that quote's id to ``out`` (NULL when none).
-
-    Each quote carries its ``lookback`` predecessors (within its segment).
-    The plain as-of winner is found by the sorted scan; the newest visible
-    candidate in its list answers the fact.  Points whose whole list was
-    loaded too late go round again, bounded strictly below the oldest
-    candidate seen, until every point is answered, so no candidate is ever
-    skipped.  Each round is checkpointed; rounds past the first only carry
-    the few unresolved points.
+    writes that quote's id to ``out`` (NULL when none).  A quote delivered
+    several times counts as seen when it first came.
+
+    The sorted scan finds the plain as-of winner, which is usually visible.
+    Facts that came before it look further back in a tree over the quotes of
+    their key: every node knows when the first quote below each of its
+    ``fanout`` children was seen, so however many quotes were late, a fact
+    takes two joins per level and no quote is looked at one by one.
     """
-    work_dir(facts.sparkSession)  # rounds are checkpointed into the shared work folder
     nk = len(fact_keys)
     keys = _keys(nk)
     q = (quotes.where(_not_null(list(quote_keys) + [quote_ts, quote_id, quote_seen]))
-         .select(*[F.col(c).alias(k) for c, k in zip(quote_keys, keys)],
-                 F.col(quote_ts).alias("_t"), F.col(quote_id).alias("_o"),
-                 F.col(quote_seen).alias("_seen")))
+         .groupBy(*[F.col(c).alias(k) for c, k in zip(quote_keys, keys)],
+                  F.col(quote_ts).alias("_t"), F.col(quote_id).alias("_o"))
+         .agg(F.min(quote_seen).alias("_seen")))
     pts = (facts.where(_not_null(list(fact_keys) + [fact_ts, fact_seen]))
            .select(*[F.col(c).alias(k) for c, k in zip(fact_keys, keys)],
                    F.col(fact_ts).alias("_pt"), F.col(fact_seen).alias("_pseen"))
            .distinct())
     bounds = segment_boundaries([q.select("_t"), pts.select(F.col("_pt").alias("_t"))], "_t",
                                 rows_per_segment, n_segments, size_hint)
-    q = with_segment(q, "_t", bounds)
-    cands = F.collect_list(F.struct("_t", "_o", "_seen")).over(
-        Window.partitionBy(*keys, SEG).orderBy("_t", "_o").rowsBetween(-(lookback - 1), 0))
-    q = (q.withColumn("_val", F.struct(F.col("_o").alias("id"), cands.alias("cands")))
-         .drop(SEG, "_seen")
-         .persist(StorageLevel.MEMORY_AND_DISK))
-
-    todo = pts.withColumn("_qt", F.col("_pt")).withColumn("_qo", F.lit(AFTER_ALL))
-    answered = []
-    try:
-        while True:
-            scanned = _scan(todo, q, nk, bounds)
-            seen = F.filter(F.col("_match.cands"), lambda c: c["_seen"] <= F.col("_pseen"))
-            first = F.col("_match.cands")[0]
-            step = scanned.select(
-                *keys, "_pt", "_pseen",
-                F.when(F.col("_match").isNull(), F.lit(True))
-                .otherwise(F.size(seen) > 0).alias("_done"),
-                F.when(F.size(seen) > 0, F.element_at(seen, -1)["_o"]).alias(out),
-                first["_t"].alias("_qt"), first["_o"].alias("_qo"),
-            ).checkpoint()
-            answered.append(step.where("_done").select(*keys, "_pt", "_pseen", out))
-            todo = step.where(~F.col("_done")).select(*keys, "_pt", "_pseen", "_qt", "_qo")
-            if todo.isEmpty():
-                break
-    finally:
-        q.unpersist()
-    result = answered[0]
-    for extra in answered[1:]:
-        result = result.unionByName(extra)
-    cond = ([facts[c] == result[k] for c, k in zip(fact_keys, keys)]
-            + [facts[fact_ts] == result["_pt"], facts[fact_seen] == result["_pseen"]])
-    return facts.join(result, cond, "left").drop(*keys, "_pt", "_pseen")
+    q = checkpointed(_numbered(q, keys, bounds))
+    newest = _scan(pts.withColumn("_qt", F.col("_pt")).withColumn("_qo", F.lit(AFTER_ALL)),
+                   q.withColumn("_val", F.struct("_pos", F.col("_o").alias("id"), "_seen")), nk, bounds)
+    newest = checkpointed(newest.where(F.col("_match").isNotNull()).select(*keys, "_pt", "_pseen", "_match.*"))
+    visible = F.col("_seen") <= F.col("_pseen")
+    stamps = newest.where(visible).select(*keys, "_pt", "_pseen", F.col("id").alias(out))
+    late = newest.where(~visible & (F.col("_pos") > 0)).select(*keys, "_pt", "_pseen", "_pos")
+    if not late.isEmpty():
+        stamps = stamps.unionByName(_newest_seen_before(late, q, keys, fanout).withColumnRenamed("id", out))
+    cond = ([facts[c] == stamps[k] for c, k in zip(fact_keys, keys)]
+            + [facts[fact_ts] == stamps["_pt"], facts[fact_seen] == stamps["_pseen"]])
+    return facts.join(stamps, cond, "left").drop(*keys, "_pt", "_pseen")
+
+
+def _numbered(quotes: DataFrame, keys: Sequence[str], bounds: list[int]) -> DataFrame:
+    """Quotes with ``_pos``, their place 0, 1, 2, ... among those of their key
+    by ``(_t, _o)``.  Segments are numbered on their own and then shifted by
+    the number of quotes before them."""
+    quotes = with_segment(quotes, "_t", bounds)
+    within = F.row_number().over(Window.partitionBy(*keys, SEG).orderBy("_t", "_o")) - 1
+    quotes = quotes.withColumn("_pos", within.cast("bigint"))
+    if not bounds:
+        return quotes.drop(SEG)
+    before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (quotes.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*keys, SEG, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift")))
+    return (quotes.join(shifts, [*keys, SEG])
+            .withColumn("_pos", F.col("_pos") + F.col("_shift")).drop(SEG, "_shift"))
+
+
+def _newest_seen_before(facts: DataFrame, quotes: DataFrame, keys: Sequence[str], fanout: int) -> DataFrame:
+    """``id`` of the last quote before place ``_pos`` of its key that was seen
+    by ``_pseen``; facts without one are left out.
+
+    Node ``n`` of level ``l`` covers ``fanout ** (l + 1)`` places.  Going up,
+    the places before ``_pos`` are the earlier siblings on its path to the
+    root; the lowest level with a visible one holds the answer.  From there
+    the way down always takes the last visible child."""
+    highest = quotes.agg(F.max("_pos")).first()[0]
+    levels = []
+    below = quotes.select(*keys, "_pos", "_seen", F.col("_o").alias("id"))
+    while not levels or highest > 0:
+        highest //= fanout
+        nodes = (below.groupBy(*keys, F.expr(f"_pos div {fanout}").alias("_node"))
+                 .agg(F.array_sort(F.collect_list(F.struct(
+                     (F.col("_pos") % fanout).alias("child"), F.col("_seen").alias("seen"), "id"))).alias("_children"))
+                 .withColumn("_level", F.lit(len(levels))))
+        levels.append(nodes)
+        below = nodes.select(*keys, F.col("_node").alias("_pos"),
+                             F.array_min(F.transform("_children", lambda c: c["seen"])).alias("_seen"),
+                             F.lit(None).cast("bigint").alias("id"))
+    tree = checkpointed(functools.reduce(DataFrame.unionByName, levels))
+
+    def last_visible(rows: DataFrame, limit: Column) -> DataFrame:
+        found = F.filter("_children", lambda c: (c["child"] < limit) & (c["seen"] <= F.col("_pseen")))
+        return (rows.withColumn("_found", F.try_element_at(found, F.lit(-1))).where("_found is not null")
+                .withColumn("_pos", F.col("_node") * fanout + F.col("_found.child")).withColumn("id", F.col("_found.id")))
+
+    point = [*keys, "_pt", "_pseen"]
+    size = F.element_at(F.array(*[F.lit(fanout ** i).cast("bigint") for i in range(len(levels) + 1)]), F.col("_level") + 1)
+    up = facts.withColumn("_level", F.explode(F.array(*[F.lit(i) for i in range(len(levels))])))
+    up = (up.withColumn("_child", F.floor(F.col("_pos") / size) % fanout)
+          .withColumn("_node", F.floor(F.floor(F.col("_pos") / size) / fanout)).drop("_pos"))
+    start = checkpointed(last_visible(up.join(tree, [*keys, "_node", "_level"]), F.col("_child"))
+                         .groupBy(*point).agg(F.min(F.struct("_level", "_pos", "id")).alias("_best"))
+                         .select(*point, "_best.*"))
+    answers = start.where("_level = 0").select(*point, "id")
+    for top in range(1, len(levels)):
+        here = start.where(F.col("_level") == top).select(*point, F.col("_pos").alias("_node"))
+        for level in range(top - 1, -1, -1):
+            here = last_visible(here.join(tree.where(F.col("_level") == level), [*keys, "_node"]), F.lit(fanout)).select(
+                *point, F.col("_pos").alias("_node"), "id")
+        answers = answers.unionByName(here.select(*point, "id"))
+    return answers
 
 
 def latest_per_key(df: DataFrame, by: Sequence[str], rank: Sequence[Column | str],
