@@ -42,6 +42,9 @@ def transaction_tables(spark: SparkSession, source_dir: str) -> tuple[SnapshotTa
             SnapshotTable.for_source(spark, source_dir, "transactions_quarantine", TRANSACTIONS_SCHEMA))
 
 
+Tables = tuple[SnapshotTable, SnapshotTable]
+
+
 def already_applied(table: SnapshotTable, batch: int) -> bool:
     """True when a stream micro-batch ``batch`` was committed before."""
     last = table.last_batch()
@@ -79,9 +82,10 @@ def _apply(table: SnapshotTable, quarantine: SnapshotTable, newer: DataFrame, fi
 
 
 def apply_rate_batch(spark: SparkSession, source_dir: str, feed_rows: DataFrame,
-                     batch: int = -1) -> None:
-    """Apply rate feed rows (any mix of versions) to the typed rates table."""
-    table, quarantine = rate_tables(spark, source_dir)
+                     batch: int = -1, tables: Tables | None = None) -> None:
+    """Apply rate feed rows (any mix of versions) to the typed rates table,
+    or to another table and quarantine."""
+    table, quarantine = tables or rate_tables(spark, source_dir)
     versions = latest_version(feed_rows)
     newer = newer_than_stored(versions, [table.current(), quarantine.current()]).checkpoint(eager=True)
     if newer.isEmpty():
@@ -109,11 +113,11 @@ def rows_of_feed(table: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def apply_transaction_batch(spark: SparkSession, source_dir: str, feed_rows: DataFrame,
-                            rates: DataFrame, batch: int = -1) -> None:
-    """Apply transaction feed rows to the typed table, stamping each new
-    version with the GBP quote in force among ``rates`` rows loaded no later
-    than it.  A supplied ``er_id`` is replaced by the stamp."""
-    table, quarantine = transaction_tables(spark, source_dir)
+                            rates: DataFrame, batch: int = -1, tables: Tables | None = None) -> None:
+    """Apply transaction feed rows to the typed table (or another one), each
+    new version stamped with the GBP quote in force among ``rates`` rows loaded
+    no later than it.  A supplied ``er_id`` is replaced by the stamp."""
+    table, quarantine = tables or transaction_tables(spark, source_dir)
     versions = latest_version(feed_rows)
     newer = newer_than_stored(versions, [table.current(), quarantine.current()]).checkpoint(eager=True)
     if newer.isEmpty():
@@ -146,7 +150,7 @@ WHERE NOT coalesce(length(from_currency) > 3 AND rtrim(substr(from_currency, 4),
   AND NOT coalesce(length(to_currency) > 3 AND rtrim(substr(to_currency, 4), ' ') <> '', false)
 """
 
-LOAD_TRANSACTIONS_STAMPED_SQL = REDUCED_FEEDS_SQL + """,
+STORED_TRANSACTIONS_SQL = REDUCED_FEEDS_SQL + """,
 c AS (SELECT id, ts, user_id, amount, loaded_at,
              CASE WHEN length(currency) > 3 THEN substr(currency, 1, 3) ELSE currency END AS currency
       FROM t WHERE NOT coalesce(length(currency) > 3 AND rtrim(substr(currency, 4), ' ') <> '', false)),
@@ -155,6 +159,9 @@ cand AS (SELECT c.id AS tid, q.id AS qid, q.ts AS qts
            ON q.to_currency = 'GBP' AND q.from_currency = c.currency
           AND q.ts <= c.ts AND q.loaded_at <= c.loaded_at),
 best AS (SELECT tid, qid FROM cand QUALIFY row_number() OVER (PARTITION BY tid ORDER BY qts DESC, qid DESC) = 1)
+"""
+
+LOAD_TRANSACTIONS_STAMPED_SQL = STORED_TRANSACTIONS_SQL + """
 SELECT c.id, best.qid AS er_id, c.ts, c.user_id, c.currency, c.amount, c.loaded_at
 FROM c LEFT JOIN best ON c.id = best.tid
 """

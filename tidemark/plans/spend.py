@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import exact_gbp, exact_sum, rate_or_one
 from tidemark.operators.asof import asof_join, asof_join_visible, latest_per_key
+from tidemark.operators.small_sides import broadcast_if_small
 from tidemark.sources.tables import (
     REDUCED_FEEDS_SQL, feed_size, gbp_quotes, is_target, latest_version, read_rates, read_transactions,
     reduced_rates, reduced_transactions)
@@ -143,7 +144,7 @@ def spend_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total spend per user in GBP, each transaction at the newest GBP quote
     of its currency whatever its time; rate 1 when none or NULL."""
     facts = reduced_transactions(spark, source_dir)
-    latest = latest_rates(reduced_rates(spark, source_dir))
+    latest = broadcast_if_small(latest_rates(reduced_rates(spark, source_dir)))
     rated = facts.join(latest, facts["currency"] == latest["from_currency"], "left")
     return _total_per_user(rated.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
 
@@ -153,7 +154,7 @@ def spend_latest_by_user_currency(spark: SparkSession, source_dir: str) -> DataF
     of each currency, the latest-rate twin of
     :func:`spend_asof_by_user_currency`."""
     facts = reduced_transactions(spark, source_dir)
-    latest = latest_rates(reduced_rates(spark, source_dir))
+    latest = broadcast_if_small(latest_rates(reduced_rates(spark, source_dir)))
     rated = facts.join(latest, facts["currency"] == latest["from_currency"], "left")
     return (rated.groupBy("user_id", "currency")
             .agg(exact_sum(exact_gbp("amount", rate_or_one("rate"))).alias("total_spent_gbp")))
@@ -163,7 +164,7 @@ def latest_rate_per_transaction(spark: SparkSession, source_dir: str) -> DataFra
     """Every transaction with the newest GBP quote of its currency and its
     exact converted amount."""
     facts = reduced_transactions(spark, source_dir).drop("er_id")
-    latest = latest_rates(reduced_rates(spark, source_dir))
+    latest = broadcast_if_small(latest_rates(reduced_rates(spark, source_dir)))
     rated = facts.join(latest, facts["currency"] == latest["from_currency"], "left")
     return rated.select("id", "user_id", "currency", "amount", "er_id", "rate",
                         exact_gbp("amount", rate_or_one("rate")).alias("amount_gbp"))
@@ -185,6 +186,7 @@ def spend_latest_max_join(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = (gbp_quotes(rates).where(F.col("ts").isNotNull())
             .join(newest, F.col("ts") == F.col("m_ts"), "inner")
             .select(F.col("from_currency").alias("q_currency"), "rate"))
+    kept = broadcast_if_small(kept)
     rated = facts.join(kept, facts["currency"] == kept["q_currency"], "left")
     return _total_per_user(rated.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
 
@@ -199,11 +201,12 @@ def spend_latest_distinct_on(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = (facts.groupBy("ts", "amount", "currency")
             .agg(F.min(F.struct("id", "user_id")).alias("_k"))
             .select("currency", "amount", F.col("_k.user_id").alias("user_id")))
-    to_gbp = latest_rates(rates)
+    to_gbp = broadcast_if_small(latest_rates(rates))
     from_gbp = latest_per_key(rates.where(is_target(F.col("from_currency"))),
                               ["from_currency"], [F.col("ts").isNotNull(), "ts", "id"],
                               ["id", "rate"]).select(F.col("rate").alias("gbp_rate"),
                                                      F.col("from_currency").alias("gbp_code"))
+    from_gbp = broadcast_if_small(from_gbp)
     rated = (kept.join(to_gbp, kept["currency"] == to_gbp["from_currency"], "left")
              .join(from_gbp, kept["currency"] == from_gbp["gbp_code"], "left"))
     gbp = is_target(F.col("currency"))
@@ -228,24 +231,31 @@ def spend_stored_stamps(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = reduced_transactions(spark, source_dir)
     stamped = stamp_on_arrival(facts, read_rates(spark, source_dir),
                                size_hint=feed_size(spark, source_dir))
-    return _spend_by_er_id(stamped, reduced_rates(spark, source_dir))
+    return spend_by_er_id(stamped, reduced_rates(spark, source_dir))
 
 
 def spend_by_supplied_er_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend per user following the rate id each transaction arrived with;
     neither currency nor time is checked, and a missing id converts at 1."""
-    return _spend_by_er_id(reduced_transactions(spark, source_dir),
-                           reduced_rates(spark, source_dir))
-
-
-def _spend_by_er_id(facts: DataFrame, rates: DataFrame) -> DataFrame:
-    # Facts without an id skip the join: NULL keys would all hash to one task.
-    with_id = facts.where(F.col("er_id").isNotNull())
-    without = facts.where(F.col("er_id").isNull()).select("user_id", "amount", F.lit(None).cast("decimal(18,8)").alias("rate"))
-    r = rates.select(F.col("id").alias("r_id"), "rate")
-    joined = with_id.join(r, with_id["er_id"] == r["r_id"], "left").select("user_id", "amount", "rate")
-    terms = joined.unionByName(without)
-    return _total_per_user(terms.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
+    return spend_by_er_id(reduced_transactions(spark, source_dir),
+                          reduced_rates(spark, source_dir))
+
+
+def rates_by_er_id(facts: DataFrame, rates: DataFrame) -> DataFrame:
+    """``facts`` with the ``rate`` of the quote that their ``er_id`` names,
+    NULL if there is none."""
+    # Facts without an id would all hash to one task, so they get various keys.
+    spread = -1 - F.pmod(F.xxhash64("user_id", "amount"), F.lit(1 << 20))
+    r = rates.select(F.col("id").alias("_r_id"), "rate")
+    return (facts.withColumn("_key", F.coalesce("er_id", spread))
+            .join(r, (F.col("_key") == F.col("_r_id")) & F.col("er_id").isNotNull(), "left").drop("_key", "_r_id"))
+
+
+def spend_by_er_id(facts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Total spend per user in GBP, each fact at the quote its ``er_id`` names,
+    1 without one."""
+    rated = rates_by_er_id(facts.select("user_id", "amount", "er_id"), rates)
+    return _total_per_user(rated.select("user_id", exact_gbp("amount", rate_or_one("rate")).alias("gbp")))
 
 
 def spend_running_totals_by_load_day(spark: SparkSession, source_dir: str) -> DataFrame:

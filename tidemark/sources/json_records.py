@@ -12,22 +12,32 @@ record's own key set is visible.  All of it runs in the JVM per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_MAP = "map<string,variant>"
 
 
-def whole_json(column: str) -> Column:
-    """Variant of a text that is one JSON value and nothing else, else NULL.
+# Follows every text that is parsed; drawn anew by each program, so that no
+# text can hold it.
+_END_MARK = uuid.uuid4().hex
+
+
+def with_json(df: DataFrame, column: str, out: str) -> DataFrame:
+    """``df`` with the variant ``out`` of a text that is one JSON value and
+    nothing else, else NULL.  Of a key that an object repeats, the last value
+    counts; the session is set to that.
 
     ``try_parse_json`` stops after the first value.  So the text is parsed as
-    the first of two array elements; the second, a digest of the text, is in
-    its place only if the text was exactly one value."""
-    pair = f"""try_parse_json(concat('[', {column}, ',"', md5({column}), '"]'))"""
-    return F.expr(
-        f"case when try_variant_get({pair}, '$[1]', 'string') = md5({column}) "
-        f"and size(try_variant_get({pair}, '$', 'array<variant>')) = 2 then try_parse_json({column}) end")
+    the first of two array elements; the second, a mark, is in its place only
+    if the text was exactly one value."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.expr(f"""try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))""")
+    return df.withColumn("_pair", pair).withColumn(out, F.expr(
+        f"case when try_variant_get(_pair, '$[1]', 'string') = '{_END_MARK}' "
+        "and try_variant_get(_pair, '$[2]', 'variant') is null then try_variant_get(_pair, '$[0]', 'variant') end")).drop("_pair")
 
 
 def parsed_uploads(uploads: DataFrame) -> DataFrame:
@@ -35,7 +45,7 @@ def parsed_uploads(uploads: DataFrame) -> DataFrame:
     JSON), ``elements`` (array of variants, NULL when not an array) and
     ``parse_status``: ``no_file``, ``malformed``, ``not_array`` or ``array``.
     ``not_array`` also covers an array with an element that is not an object."""
-    df = uploads.withColumn("parsed", whole_json("body"))
+    df = with_json(uploads, "body", "parsed")
     df = df.withColumn("elements", F.expr("try_variant_get(parsed, '$', 'array<variant>')"))
     objects_only = F.forall(
         "elements", lambda e: F.schema_of_variant(e).startswith("OBJECT"))
@@ -75,7 +85,7 @@ def first_upload_record(uploads: DataFrame) -> DataFrame:
     """The first element of each upload body as a record map (NULL when the
     body is not an array or its first element is not an object), without
     exploding the array."""
-    df = uploads.withColumn("parsed", whole_json("body"))
+    df = with_json(uploads, "body", "parsed")
     return df.withColumn("first", F.expr(
         f"case when try_variant_get(parsed, '$', 'array<variant>') is null then null "
         f"else try_variant_get(parsed, '$[0]', '{RECORD_MAP}') end"))
@@ -87,8 +97,7 @@ def line_records(lines: DataFrame) -> DataFrame:
     ``is_object``."""
     blank = F.col("line").isNull() | ~F.col("line").rlike(r"\S")
     rec = F.expr(f"try_variant_get(_v, '$', '{RECORD_MAP}')")
-    return (lines.withColumn("blank", blank)
-            .withColumn("_v", whole_json("line"))
+    return (with_json(lines.withColumn("blank", blank), "line", "_v")
             .withColumn("record", F.when(F.col("_v").isNotNull()
                                          & F.schema_of_variant(F.col("_v")).startswith("OBJECT"), rec))
             .withColumn("is_object", F.col("record").isNotNull())
