@@ -9,7 +9,7 @@ no level value may be an array or object.  Only valid documents are nested.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import variant_kind
@@ -182,6 +182,21 @@ def record_key_sets(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line_no")))
 
 
+def typed_fields() -> list[Column]:
+    """``country``, ``city``, ``currency`` and ``amount`` of a spend record."""
+    def field(name: str) -> Column:
+        return F.element_at(F.col("record"), name)
+
+    def text(name: str) -> Column:
+        return F.when(variant_kind(field(name)) == "string", field(name).cast("string")).alias(name)
+
+    # One cast from the number's text: rounds half away from zero at the
+    # fourth place, NULL when out of range.
+    amount = F.when(variant_kind(field("amount")) == "number",
+                    F.to_json(field("amount")).try_cast("decimal(18,4)"))
+    return [text("country"), text("city"), text("currency"), amount.alias("amount")]
+
+
 def record_lines_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed lines as typed spend records.  ``valid`` marks lines that are
     JSON objects; string fields keep exact text, ``amount`` is the JSON number
@@ -191,20 +206,7 @@ def record_lines_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     (lines.where(~F.col("is_object"))
      .select("line_id", "file_id", "line_no", "path", "line", "received_at")
      .write.mode("errorifexists").parquet(run_output_dir(spark, "quarantine", "record_lines")))
-    rec = F.col("record")
-
-    def text(field: str):
-        v = F.element_at(rec, field)
-        return F.when(variant_kind(v) == "string", v.cast("string"))
-
-    amount_v = F.element_at(rec, "amount")
-    # One cast from the number's text: rounds half away from zero at the
-    # fourth place, NULL when out of range.
-    amount = F.when(variant_kind(amount_v) == "number",
-                    F.to_json(amount_v).try_cast("decimal(18,4)"))
-    return lines.select("line_id", "file_id", "line_no", F.col("is_object").alias("valid"),
-                        text("country").alias("country"), text("city").alias("city"),
-                        text("currency").alias("currency"), amount.alias("amount"))
+    return lines.select("line_id", "file_id", "line_no", F.col("is_object").alias("valid"), *typed_fields())
 
 
 def line_file_status(lines: DataFrame, levels: list[str] = LINE_LEVELS) -> DataFrame:
