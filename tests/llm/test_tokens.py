@@ -65,6 +65,17 @@ def test_long_texts_are_cut_between_words(library, encoder, monkeypatch):
     assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == library.encode(text).ids
 
 
+@pytest.mark.parametrize("limit", [0, 3, 10_000])
+def test_texts_are_encoded_together(library, tokenizer_path, monkeypatch, limit):
+    for name in ("_WAITING_WORDS", "_CACHED_WORDS"):
+        monkeypatch.setattr(tokens, name, limit)
+    content = read_tokenizer(tokenizer_path)
+    texts = [text or "" for text in ODD_TEXTS * 2]
+    for encode_words in (SpeculativeBpe(content).encode_words, packing._encoder(content)._encode_words):
+        together = [np.frombuffer(ids, dtype="<u4").tolist() for ids in WordEncoder(content, encode_words).encode_all(texts)]
+        assert together == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def check_packing(rows, documents, library, capacity):
     sequences, pieces = defaultdict(list), defaultdict(list)
     for r in rows:

@@ -12,14 +12,17 @@ import functools
 import hashlib
 import heapq
 import json
+import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tidemark.llm.tokens import WordEncoder
+from tidemark.llm.words import in_slices
 
 _SHORT_WORD = 50
 
@@ -130,7 +133,8 @@ class SpeculativeBpe:
             a, b = np.where(left, self._halves[1, a], a), np.where(left, b, self._halves[0, b])
         return valid
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, little-endian unsigned 32-bit numbers."""
         raw = [w.encode() for w in words]
         proposed = [self._longest_match(w) for w in raw]
         counts = np.array([len(p) for p in proposed])
@@ -142,7 +146,7 @@ class SpeculativeBpe:
         fits = self.compatible(flat[at], flat[at + 1])
         for i in np.unique(np.searchsorted(ends, at[~fits], "right")).tolist():
             proposed[i] = self.merge(raw[i])
-        return proposed
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in proposed]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -169,8 +173,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        encoder = _coder(vocabulary.value)[1]
-        return texts.map(lambda text: encoder.encode(text or ""))
+        return pd.Series(list(_coder(vocabulary.value)[1].encode_all(text or "" for text in texts)), dtype=object)
     return documents.withColumn("ids", encode(F.col("text").cast("string")))
 
 
@@ -186,17 +189,25 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-@F.pandas_udf(StringType())
-def decimal_ids_sha256(ids: pd.Series) -> pd.Series:
-    """Digest of the ids written as decimal numbers joined by commas."""
-    return ids.map(lambda i: hashlib.sha256(
-        ",".join(map(str, np.frombuffer(i, dtype="<u4").tolist())).encode()).hexdigest())
-
-
 def round_trip_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: every text encoded
-    and decoded again, as digests that two systems can compare."""
-    encoded = encode_texts(documents.select("doc_id", "text"), tokenizer_path).select("doc_id", "ids")
-    return decode_ids(encoded, tokenizer_path).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        decimal_ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    and decoded again, as digests that two systems can compare.
+
+    Ids are digested as decimal numbers joined by commas.  NULL counts as an
+    empty text.  Each row gives one, also if ids or texts repeat; other columns
+    are ignored.  Ids never leave the task, so each text is encoded once."""
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe, encoder = _coder(vocabulary.value)
+        for batch in in_slices(batches):
+            rows = []
+            for encoded in encoder.encode_all(text.as_py() or "" for text in batch["text"]):
+                ids = np.frombuffer(encoded, dtype="<u4")
+                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+                             hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string())))],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

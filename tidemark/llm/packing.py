@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import read_tokenizer
 from tidemark.llm.tokens import WordEncoder
+from tidemark.llm.words import in_slices
 from tidemark.session import checkpointed
 
 GROUP_PIECES = 100_000
@@ -36,8 +37,28 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     library.no_padding()
     library.encode_special_tokens = True  # single words; the encoder handles special tokens
 
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        return (e.ids for e in library.encode_batch_fast(words, add_special_tokens=False))
+    sizes = np.zeros(library.get_vocab_size(), dtype=np.int64)
+    for token, number in library.get_vocab().items():
+        sizes[number] = len(token)  # a character stands for a byte
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        """All words as one text of lines, whose ids are then cut where words
+        end.  White space would not stay apart from the line feeds around it,
+        so such words, which are few, are encoded one by one."""
+        solid = [w for w in words if not w[-1].isspace()]
+        ids = np.array(library.encode_batch_fast(["\n".join(solid)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.cumsum([len(w.encode()) + 1 for w in solid], dtype=np.int64)
+        reached = np.cumsum(sizes[ids])
+        cuts = np.searchsorted(reached, ends - 1) + 1
+        if len(solid) and (reached[cuts - 1] == ends - 1).all():
+            starts, encoded = [0, *(cuts[:-1] + 1).tolist()], ids.tobytes()
+            known = {w: encoded[4 * a: 4 * b] for w, a, b in zip(solid, starts, cuts.tolist())}
+        else:
+            known = {}
+        others = [w for w in words if w not in known]
+        for word, one in zip(others, library.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = np.array(one.ids, dtype="<u4").tobytes()
+        return (known[w] for w in words)
     return WordEncoder(tokenizer_json, encode_words)
 
 
@@ -51,10 +72,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(text.as_py() or "" for text in batch["text"])):
+                ids += end
                 total = len(ids) // 4
                 starts = [0, *range(total % capacity or capacity, total, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total])):

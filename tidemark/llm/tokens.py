@@ -20,7 +20,8 @@ _WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|
 _OTHER = re.compile("[^\\x00-\\x1b\\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ‐-⁞₠-₿]")
 _CUT = re.compile(r"(?<=\S)\s")
 _SPAN_CHARS = 1 << 20
-_CACHED_WORDS = 150_000
+_CACHED_WORDS = 300_000
+_WAITING_WORDS = 200_000
 
 
 def _spans(text: str) -> Iterator[str]:
@@ -36,11 +37,13 @@ def _spans(text: str) -> Iterator[str]:
 class WordEncoder:
     """Encodes texts as a byte-level BPE ``tokenizer.json`` file says.
 
-    ``encode_words`` maps new words to their ids.  Special tokens found in a
-    text become their own ids, as the tokenizers library does by default.
+    ``encode_words`` maps new words to their ids as bytes, little-endian
+    unsigned 32-bit numbers.  It gets the new words of many texts at once.
+    Special tokens found in a text become their own ids, as the tokenizers
+    library does by default.
     """
 
-    def __init__(self, tokenizer_json: str, encode_words: Callable[[list[str]], Iterable[Iterable[int]]]):
+    def __init__(self, tokenizer_json: str, encode_words: Callable[[list[str]], Iterable[bytes]]):
         from tokenizers import Tokenizer
 
         plain = json.loads(tokenizer_json)
@@ -51,33 +54,58 @@ class WordEncoder:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         self._split = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
         self._special = {t["content"]: t["id"].to_bytes(4, "little") for t in added}
-        self._specials = re.compile("|".join(
-            map(re.escape, sorted(self._special, key=len, reverse=True)))) if added else None
+        self._specials = re.compile("(" + "|".join(
+            map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") if added else None
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        self._known, self._earlier = dict(self._special), {}
 
     def _words(self, text: str) -> list[str]:
         if text.isascii() and not re.search("[\x1c-\x1f]", text) or not _OTHER.search(text):
             return _WORD.findall(text)
         return [text[a:b] for _, (a, b) in self._split(text)]
 
-    def _encode_plain(self, text: str) -> bytes:
-        parts = []
-        for span in _spans(text):
-            words = self._words(span)
-            if new := list(set(words).difference(self._known)):
-                if len(self._known) > _CACHED_WORDS:
-                    self._known.clear()
-                    new = list(set(words))
-                for word, ids in zip(new, self._encode_words(new)):
-                    self._known[word] = b"".join([i.to_bytes(4, "little") for i in ids])
-            parts.append(b"".join(map(self._known.__getitem__, words)))
-        return b"".join(parts)
+    def _parts(self, text: str) -> Iterator[list[str]]:
+        """The words of ``text``, about a million characters at a time; a
+        special token counts as a word."""
+        for i, plain in enumerate(self._specials.split(text) if self._specials else [text]):
+            if i % 2:
+                yield [plain]
+            elif plain:
+                yield from map(self._words, _spans(plain))
+
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that all ``words`` are known.  When too many are, those
+        not used since the last time are forgotten."""
+        if len(self._known) > _CACHED_WORDS:
+            self._known, self._earlier = dict(self._special), self._known
+        new = words.difference(self._known)
+        again = new.intersection(self._earlier)
+        self._known.update((word, self._earlier[word]) for word in again)
+        if new := list(new.difference(again)):
+            self._known.update(zip(new, self._encode_words(new)))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        waiting: list[list[list[str] | bytes]] = []
+        size = 0
+
+        def encode_waiting() -> None:
+            self._learn(set(itertools.chain.from_iterable(p for parts in waiting for p in parts if isinstance(p, list))))
+            for parts in waiting:
+                parts[:] = [b"".join([p if isinstance(p, bytes) else b"".join(map(self._known.__getitem__, p)) for p in parts])]
+        for text in texts:
+            waiting.append([])
+            for words in self._parts(text):
+                waiting[-1].append(words)
+                size += len(words)
+                if size > _WAITING_WORDS:
+                    encode_waiting()
+                    size = 0
+            if not size and waiting[-1]:
+                yield from (parts[0] for parts in waiting)
+                waiting = []
+        encode_waiting()
+        yield from (parts[0] for parts in waiting)
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if not self._specials or not (marks := self._specials.findall(text)):
-            return self._encode_plain(text)
-        plain = map(self._encode_plain, self._specials.split(text))
-        marks = [self._special[m] for m in marks]
-        return b"".join(itertools.chain.from_iterable(itertools.zip_longest(plain, marks, fillvalue=b"")))
+        return next(self.encode_all([text]))
