@@ -15,10 +15,13 @@ from tidemark.llm.language import UNDETERMINED, fit_language_dictionaries, ident
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.queries import read_table, tokenizer_file
 from tidemark.llm.secrets import redact_secrets
+from tidemark.operators.small_sides import broadcast_if_small
 from tidemark.session import run_output_dir
 
 # Below this margin two languages explain a text about equally well.
 LEAST_MARGIN = 0.01
+# Up to so many row numbers (8 MB) are sent to the texts instead of the reverse.
+KEPT_ROWS_SENT = 1_000_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,11 +34,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document per group of near duplicates: the one with the smallest
-    id.  Of rows that repeat an id, one stays; rows without an id stay."""
-    first = jaccard_components(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """One document per group of near duplicates: the first one.
+
+    Rows are compared whatever their ids, by their number in the table; like
+    any table of files, ``docs`` gives its rows in the same order each time it
+    is read.  All documents without words stay."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    found = jaccard_components(numbered.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    first = broadcast_if_small(found.where("doc_id = component_id").select(F.col("doc_id").alias("_row")), KEPT_ROWS_SENT)
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

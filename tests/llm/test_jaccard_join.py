@@ -59,6 +59,10 @@ def test_matches_all_pairs(spark, monkeypatch, words, percent):
 def test_empty_table_repeats_and_missing_ids(spark):
     schema = "doc_id long, text string"
     assert jaccard_components(spark.createDataFrame([], schema)).count() == 0
+    # An id may also stand for different texts, with and without words.
+    others = [(1, "p q r s t u"), (1, ""), (1, "a b c d e f g h i j k l m"), (2, "a b c d e f g h i j k l m n"), (2, "v w")]
+    got = jaccard_components(spark.createDataFrame(others, schema)).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 1), (1, 2, 1), (1, 9, 1), (2, 1, 2), (2, 10, 1)]
     rows = [(4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f"), (None, "a b c d e f"), (7, None)]
     got = jaccard_components(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, got), key=str) == sorted(

@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import block_cells, connected_components
 from tidemark.llm.signature_tree import SignatureTree
 from tidemark.llm.words import in_slices, mix, shingle_sets
+from tidemark.operators.small_sides import broadcast_if_small
 from tidemark.session import checkpointed
 
 CHUNK_SETS = 1000
+# Up to so many places in cells (about 30 MB) are sent to where the texts are.
+BROADCAST_CELLS = 500_000
 
 
 def _extra(size: int, percent: int) -> int:
@@ -56,15 +59,16 @@ def _sketches(words: int, percent: int):
                         1 + low, low // 2)):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"]] + [pa.array(c, t) for c, t in zip(columns, (
+                [batch["doc_id"], batch["digest"]] + [pa.array(c, t) for c, t in zip(columns, (
                     pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32()))],
-                ["doc_id", "n_shingles", "key", "key2", "prefix", "needed", "spare"])
+                ["doc_id", "digest", "n_shingles", "key", "key2", "prefix", "needed", "spare"])
     return run
 
 
 def _cell_links(words: int, percent: int):
     def run(cell: pa.Table) -> pa.Table:
-        ids = cell["node"].to_numpy()
+        ids, rows = np.unique(cell["node"].to_numpy(), return_index=True)  # a row may be there twice
+        cell = cell.take(rows)
         sets = [s for part in in_slices(cell.select(["text"]).to_batches()) for s in shingle_sets(part["text"], words)]
         links = SignatureTree(sets, percent).links()
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
@@ -74,7 +78,8 @@ def _cell_links(words: int, percent: int):
 
 def _candidate_links(nodes: DataFrame) -> DataFrame:
     """``(a, b)`` links that connect every two sets which may be similar."""
-    entries = nodes.select("node", F.explode("prefix").alias("shingle"))
+    # Dealt out once for both the counts and the join.
+    entries = nodes.select("node", F.explode("prefix").alias("shingle")).repartition("shingle")
     shared = entries.groupBy("shingle").agg(
         F.count("*").alias("sets"), F.min("node").alias("first")).where("sets > 1")
     return (
@@ -98,24 +103,29 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     id; rows without one are kept, link with nothing and have a NULL
     component.  Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).select(
+        "doc_id", F.xxhash64("text").alias("digest"), "text")
     sketches = checkpointed(texts.mapInArrow(
         _sketches(words, percent),
-        "doc_id long, n_shingles long, key long, key2 long, prefix array<long>, needed int, spare int"))
+        "doc_id long, digest long, n_shingles long, key long, key2 long, prefix array<long>, needed int, spare int"))
     keys = ["n_shingles", "key", "key2"]
     nodes = checkpointed(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*keys).agg(
-            F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"),
-            F.first("needed").alias("needed"), F.first("spare").alias("spare")))
+            F.min(F.struct("doc_id", "digest")).alias("first"), F.first("prefix").alias("prefix"),
+            F.first("needed").alias("needed"), F.first("spare").alias("spare")).select(
+            F.monotonically_increasing_id().alias("node"), *keys, "first.*", "prefix", "needed", "spare"))
     blocks = connected_components(_candidate_links(nodes)).withColumnRenamed("component", "block")
-    cells = block_cells(blocks, CHUNK_SETS)
+    cells = broadcast_if_small(
+        block_cells(blocks, CHUNK_SETS).join(nodes.select("node", "doc_id", "digest"), "node"), BROADCAST_CELLS)
     links = (
-        cells.join(texts.withColumnRenamed("doc_id", "node").where("node is not null"), "node")
+        texts.join(cells, ["doc_id", "digest"])
         .groupBy("block", "i", "j")
         .applyInArrow(_cell_links(words, percent), "a long, b long"))
-    found = connected_components(links).withColumnRenamed("component", "component_id")
-    groups = nodes.select(*keys, "node").join(found, "node", "left").select(
-        *keys, F.coalesce("component_id", "node").alias("component_id"))
+    found = checkpointed(connected_components(links).join(nodes.select("node", "doc_id"), "node"))
+    smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    groups = nodes.select(*keys, "node", "doc_id").join(
+        found.join(smallest, "component").select("node", "component_id"), "node", "left").select(
+        *keys, F.coalesce("component_id", "doc_id").alias("component_id"))
     return sketches.select("doc_id", *keys).join(groups, keys, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
         .alias("component_id"))
