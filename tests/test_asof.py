@@ -127,9 +127,9 @@ def test_latest_per_key_ranks_null_lowest(spark):
 
 
 def test_prefix_offsets_are_dense(spark):
-    rows = [(i * 7 + (i % 3), (i * 13) % 5) for i in range(300)]
+    rows = [(i ** 5 * 7 + (i % 3), (i * 13) % 5) for i in range(300)]
     df = spark.createDataFrame(rows, "k BIGINT, n BIGINT")
-    got = {r["k"]: r["offset"] for r in prefix_offsets(df, "k", "n", range_width=50).collect()}
+    got = {r["k"]: r["offset"] for r in prefix_offsets(df, ["k"], "n").collect()}
     running = 0
     for k, n in sorted(rows):
         assert got[k] == running

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from brute_nest import file_result, loads
 from conftest import assert_same, data_dir, feeds_dir, rows_of, sql_rows
-from tidemark.plans import entries, folders, generate, landed, targets
+from tidemark.plans import entries, flattening, folders, generate, landed, migration, rates, restatements, targets
 from tidemark.sources.literals import literal_rows
-from tidemark.sources.tables import REDUCED_FEEDS_SQL
+from tidemark.sources.tables import REDUCED_FEEDS_SQL, read_rates, read_transactions
 
 T0 = dt.datetime(2018, 4, 1)
 HOUR = dt.timedelta(hours=1)
@@ -177,3 +177,70 @@ def test_real_scale_spend(spark):
                     F.count_if(F.expr("stamped <= transactions"))).first()
     assert tuple(total[2:]) == (1001, 0, 1000, 1001, 1001)
     assert total[0] == 43201 and 43201 - 1000 < total[1] <= 43201
+
+
+# ---------------------------------------------------------------- cross rates
+
+def test_cross_rates_carry_closes_forward(spark):
+    quotes = [quote(1, -48, "USD", "GBP", "0.5"), quote(2, 1, "EUR", "GBP", "0.8"), quote(3, 25, "USD", "EUR", "0.6"),
+              quote(4, 30, "USD", "GBP", "0"), quote(5, 49, "USD", "GBP", "0.4")]
+    got = {(r.day.day, r.from_currency, r.to_currency): (round(r.rate, 9), r.crossed) for r in rates.daily_cross_rates(
+        spark, feeds_dir(spark, quotes), dt.date(2018, 4, 1), dt.date(2018, 4, 3)).collect()}
+    assert len(got) == 18
+    assert [got[day, "USD", "GBP"] for day in (1, 2, 3)] == [(0.5, False), (0.5, False), (0.4, False)]
+    assert [got[day, "USD", "EUR"] for day in (1, 2, 3)] == [(0.625, True), (0.6, False), (0.6, False)]
+    assert got[3, "GBP", "EUR"] == (1.25, True) and got[3, "EUR", "USD"] == (2, True)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_cross_rates_match_sql(spark, sample):
+    folder = data_dir(sample)
+    assert_same(rows_of(rates.daily_cross_rates(spark, folder)), sql_rows(folder, rates.DAILY_CROSS_RATES_SQL))
+
+
+# ---------------------------------------------------------------- migration
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_migrated_tables_match_sql(spark, sample):
+    folder = data_dir(sample)
+    got = migration.migrate_to_keyed_tables(spark, read_rates(spark, folder), read_transactions(spark, folder))
+    assert_same(rows_of(got), sql_rows(folder, migration.MIGRATED_TRANSACTIONS_SQL))
+
+
+def test_broken_keys_are_refused(spark):
+    known = spark.createDataFrame([(1,), (2,)], "id long")
+    with pytest.raises(ValueError, match="1 rates"):
+        migration.check_keys(known.unionByName(known.limit(1)), known.withColumn("er_id", F.lit(1)))
+    with pytest.raises(ValueError, match="1 rate ids"):
+        migration.check_keys(known, known.withColumn("er_id", F.lit(7)))
+
+
+# ---------------------------------------------------------------- restatements
+
+def test_restated_days(spark):
+    hour, day = HOUR, 24 * HOUR
+    quotes = [(1, T0, "USD", "GBP", D("0.5"), T0), (1, T0, "USD", "GBP", D("0.6"), T0 + day)]  # corrected after the close
+    facts = [(1, None, T0 + hour, 1, "USD", D("10"), T0 + hour), (2, None, T0 + hour, 2, "GBP", D("1"), T0 + hour),
+             (2, None, T0 + hour, 2, "GBP", D("3"), T0 + 2 * hour), (3, None, T0 + hour, 3, "GBP", D("4"), T0 + day),
+             (4, None, T0 + hour, 4, "GBP", D("5"), T0 + hour), (4, None, T0 + hour, 4, "GBP", D("7"), T0 + 2 * day)]
+    got = {r.user_id: tuple(r)[1:] for r in restatements.restated_daily_spend(spark, feeds_dir(spark, quotes, facts)).collect()}
+    first = dt.date(2018, 4, 1)
+    assert got == {1: (first, D(5), D(6), D(0)), 3: (first, D(0), D(4), D(4)), 4: (first, D(5), D(7), D(0))}
+
+
+def test_restated_days_match_sql(spark):
+    folder = data_dir("sf0.001")
+    assert_same(rows_of(restatements.restated_daily_spend(spark, folder)), sql_rows(folder, restatements.RESTATED_DAILY_SPEND_SQL))
+
+
+# ---------------------------------------------------------------- flattening
+
+def test_documents_flatten_to_their_records(spark):
+    deep = '{"GB": {"20": [{"n": 1}, {"n": 1}], "a \\"b\\"": [{}]}, "null": {"x": [{"n": [1, {"m": null}]}]}}'
+    documents = spark.createDataFrame([(1, ["country", "size"], deep), (2, ["city"], '{"Rome": [{"a": "b"}]}'), (3, ["city"], "{}")],
+                                      "upload_id long, levels array<string>, tree string")
+    got = sorted((r.upload_id, r.level_values, r.position, json.loads(r.record)) for r in flattening.flatten_documents(documents).collect())
+    assert got == [
+        (1, ["GB", "20"], 0, {"country": "GB", "size": "20", "n": 1}), (1, ["GB", "20"], 1, {"country": "GB", "size": "20", "n": 1}),
+        (1, ["GB", 'a "b"'], 0, {"country": "GB", "size": 'a "b"'}),
+        (1, ["null", "x"], 0, {"country": "null", "size": "x", "n": [1, {"m": None}]}), (2, ["Rome"], 0, {"city": "Rome", "a": "b"})]

@@ -1,36 +1,42 @@
 """Dense, gap-free ids over a large ordered table without a global window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are cut into ranges of the ordering column; each range numbers its
-rows with a window partitioned by range, and a small table of per-range
-counts supplies the offset of every range.
+Here Spark deals the rows into ranges of the ordering columns by a sample of
+them, so the ranges are even whatever the values.  Each range is numbered on
+its own; one total per range, as many as there are partitions, gives the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of one range of the ordering column.
-RANGE_WIDTH = 100_000
-
-
-def prefix_offsets(df: DataFrame, order: str, count: str, out: str = "offset",
-                   range_width: int = RANGE_WIDTH) -> DataFrame:
-    """Add ``out``: the sum of ``count`` over all rows whose ``order`` value is
-    smaller.  ``order`` must be unique and non-null."""
-    rng = F.floor(F.col(order) / F.lit(range_width))
-    df = df.withColumn("_range", rng)
-    totals = df.groupBy("_range").agg(F.sum(count).alias("_range_total"))
-    # One row per range: a short table even for billions of input rows.
-    before = totals.withColumn(
-        "_range_offset",
-        F.coalesce(F.sum("_range_total").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    within = F.coalesce(F.sum(count).over(
-        Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0))
-    return (df.withColumn("_within", within)
-            .join(before.select("_range", "_range_offset"), "_range")
-            .withColumn(out, (F.col("_range_offset") + F.col("_within")).cast("bigint"))
-            .drop("_range", "_within", "_range_offset"))
+from tidemark.session import checkpointed
+
+
+def prefix_offsets(df: DataFrame, order: Sequence[str | Column], count: str, out: str = "offset") -> DataFrame:
+    """Add ``out``: the sum of ``count`` over all rows that come earlier by
+    ``order``, which no two rows may share."""
+    ranges = checkpointed(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = sorted(ranges.groupBy("_range").agg(F.sum(count)).collect())  # a row per partition
+    before = itertools.accumulate((total for _, total in totals), initial=0)
+    starts = df.sparkSession.createDataFrame(
+        [(number, start) for (number, _), start in zip(totals, before)], "_range int, _start long")
+    within = F.sum(count).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return (ranges.withColumn("_within", F.coalesce(within, F.lit(0)))
+            .join(F.broadcast(starts), "_range")
+            .withColumn(out, (F.col("_start") + F.col("_within")).cast("bigint"))
+            .drop("_range", "_within", "_start"))
+
+
+def numbered(df: DataFrame, order: Sequence[Column], out: str = "id") -> DataFrame:
+    """``df`` with ids 1, 2, 3, ... by ``order``, which must use all columns.
+    Equal rows take neighbouring ids; they are counted first and spread out
+    again last, so many of them are no burden to one range."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    first = prefix_offsets(counted, order, "_rows", "_before")
+    ids = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_rows")))
+    return first.select(ids.alias(out), *df.columns)

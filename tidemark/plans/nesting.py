@@ -146,7 +146,7 @@ def assign_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     uploads = read_table(spark, source_dir, "json_uploads")
     counts = (parsed_uploads(uploads).where(F.col("elements").isNotNull())
               .select("upload_id", F.size("elements").cast("bigint").alias("n")))
-    offsets = prefix_offsets(counts, "upload_id", "n")
+    offsets = prefix_offsets(counts, ["upload_id"], "n")
     records = offsets.where(F.col("n") > 0).select(
         "upload_id", "offset",
         F.explode(F.sequence(F.lit(0), (F.col("n") - 1).cast("int"))).alias("position"))
