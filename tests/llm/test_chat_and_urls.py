@@ -48,10 +48,11 @@ def test_lists_apply_as_of_the_fetch(spark):
         ("http://bad.example/x", 10, None), ("http://bad.example/x", 25, "bad.example"), ("http://notbad.example", 6, None),
         ("https://site.example/ads/?q=1#t", 2, "site.example/ads"), ("https://site.example/", 2, None),
         ("https://both.example", 3, "both.example"), ("", 6, None), (None, 6, None), ("no url", 6, None),
-        ("http://bad.example/x", None, None), ("http://" + "a." * 5000 + "bad.example", 6, None), ("http://bad.example/x", 5, "bad.example")]
+        ("http://bad.example/x", None, None), ("http://" + "a." * 5000 + "bad.example", 6, "bad.example"), ("http://bad.example/x", 5, "bad.example")]
     captures = spark.createDataFrame(
         [(i, u, day(d) if d else None, 1) for i, (u, d, _) in enumerate(cases)], "id int, url string, fetched_at date, entry int")
     got = {r.id: r for r in filter_urls(captures, changes).collect()}
     assert [got[i].matched_entry for i in range(len(cases))] == [want for *_, want in cases]
     assert all(r.blocked == (r.matched_entry is not None) and r.entry == 1 for r in got.values())
     assert filter_urls(captures, changes.limit(0)).where("blocked").count() == 0
+    assert filter_urls(captures.limit(0), changes).count() == 0

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # Every interval is copied to so many parts, among which the captures of one
 # host are spread.
 HOST_PARTS = 16
-_LONGEST_HOST = 253
 
 
 def host_of(url: Column) -> Column:
@@ -49,16 +48,19 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
     each judged.  Columns of these names that were there are replaced.
     """
     captures = captures.drop("blocked", "matched_entry")
+    entries = validity_intervals(changes)
+    # No domain with more labels than the longest entry has can be listed.
+    most = entries.agg(F.max(F.size(F.split(F.substring_index("entry", "/", 1), r"\.")))).first()[0] or 1
     labels = F.split("host", r"\.")
-    domains = F.when(F.length("host") <= _LONGEST_HOST, F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
+    domains = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most + 1), F.size(labels)),
+                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     page = F.array(F.concat("host", F.lower(path_of(F.col("url")))))
     wanted = (
         captures.where("url is not null and fetched_at is not null").select("url", "fetched_at").distinct()
         .withColumn("host", host_of(F.col("url"))).where("host <> ''")
         .select("url", "fetched_at", F.expr(f"pmod(xxhash64(url, fetched_at), {HOST_PARTS})").alias("host_part"),
-                F.explode(F.array_union(F.coalesce(domains, F.array().cast("array<string>")), page)).alias("entry")))
-    entries = validity_intervals(changes).withColumn(
+                F.explode(F.array_union(domains, page)).alias("entry")))
+    entries = entries.withColumn(
         "host_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))))
     day = F.col("fetched_at").cast("date")
     active = (day >= F.col("valid_from")) & (F.col("valid_until").isNull() | (day < F.col("valid_until")))
