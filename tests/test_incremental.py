@@ -166,3 +166,26 @@ def test_generate_rates_drops_all_when_a_ts_is_null(spark):
     rates = rate_rows(SEED_RATES) + [(99, None, "USD", "GBP", D("0.5"), LATER)]
     folder = feeds_dir(spark, rates, tx_rows(SEED_TX))
     assert generate.generate_rates(spark, folder).count() == 0
+
+
+def test_streamed_batches_add_rows_and_rewrite_none(spark):
+    """A correction in a second file, made up for the test: only its rows are
+    written, and the newest version counts once."""
+    import os
+
+    folder = feeds_dir(spark, rate_rows(SEED_RATES), tx_rows(SEED_TX))
+    target = os.path.join(folder, "transactions.parquet")
+    before = {r.id: r for r in jobs.stamp_stream(spark, folder).collect()}
+    totals = {r.user_id: r.total_spent_gbp for r in jobs.spend_asof_stream(spark, folder).collect()}
+    old = next(r for r in before.values() if r.currency == "GBP")
+    feed = spark.read.parquet(target)
+    feed.where(F.col("id") == old.id).withColumns({
+        "amount": (F.col("amount") + 5).cast("decimal(18,4)"), "loaded_at": F.lit("2018-06-01").cast("timestamp_ntz")}).coalesce(
+        1).write.mode("append").parquet(target)
+    after = {r.id: r for r in jobs.stamp_stream(spark, folder).collect()}
+    assert after.keys() == before.keys() and after[old.id].amount == old.amount + 5
+    again = {r.user_id: r.total_spent_gbp for r in jobs.spend_asof_stream(spark, folder).collect()}
+    assert again == totals | {old.user_id: totals[old.user_id] + 5}
+    for name in ("stamped_transactions", "spend_asof_stream_facts"):
+        table = jobs._table(spark, folder, name, "id long")
+        assert table.current().count() == len(before) + 1

@@ -5,7 +5,9 @@ returns the table it keeps current.
 State lives in snapshot tables (:mod:`tidemark.operators.snapshots`), not in
 the streaming state store: the handlers need per-id versions, as-of joins
 and upserts, which ``foreachBatch`` expresses with ordinary DataFrame
-operations.  When a handler updates two tables it commits the derived table
+operations.  Tables of facts and quote versions only grow: a micro-batch adds
+its rows, and readers take the newest version of each id, so no batch rewrites
+what earlier ones stored.  When a handler updates two tables it commits the derived table
 first, so after a failure the replayed micro-batch finds the base table
 unchanged and recomputes exactly what was lost.
 """
@@ -23,6 +25,7 @@ from tidemark.plans.loads import (
     LOADER, already_applied, apply_rate_batch, newer_than_stored, rate_tables, rows_of_feed)
 from tidemark.plans.nesting import nest_line_frame, nest_upload_frame
 from tidemark.plans.spend import ARRIVAL_STAMPS_SQL, asof_rates, stamp_on_arrival
+from tidemark.session import checkpointed
 from tidemark.sources.json_records import line_records
 from tidemark.sources.tables import (
     RATES_SCHEMA, RECORD_LINES_SCHEMA, TRANSACTIONS_SCHEMA, feed_size, latest_version, read_rates,
@@ -30,6 +33,11 @@ from tidemark.sources.tables import (
 from tidemark.streaming.feeds import feed_stream, run_available, stream_checkpoint
 
 
+def _stored_versions(table: SnapshotTable, batch: DataFrame) -> DataFrame:
+    """The newest stored version of each id that ``batch`` holds."""
+    return latest_version(table.current().join(batch.select("id").distinct(), "id", "left_semi"))
+
+
 def _table(spark: SparkSession, source_dir: str, name: str, schema: str) -> SnapshotTable:
     return SnapshotTable.for_source(spark, source_dir, name, schema)
 
@@ -66,13 +74,11 @@ def latest_rates_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs_t = _table(spark, source_dir, "latest_quote_per_pair", PAIR_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = versions_t.current()
-        newer = newer_than_stored(latest_version(batch), [stored]).checkpoint(eager=True)
+        replaced = checkpointed(_stored_versions(versions_t, batch))
+        newer = checkpointed(newer_than_stored(latest_version(batch), [replaced]))
         if newer.isEmpty():
             return
-        ids = newer.select(F.col("id").alias("_id"))
-        replaced = stored.join(ids, stored["id"] == ids["_id"], "left_semi")
-        merged = stored.join(ids, stored["id"] == ids["_id"], "left_anti").unionByName(newer)
+        merged = latest_version(versions_t.current().unionByName(newer))
         if not already_applied(pairs_t, batch_id):
             touched = (newer.select("from_currency", "to_currency")
                        .unionByName(replaced.select("from_currency", "to_currency"))
@@ -85,7 +91,7 @@ def latest_rates_stream(spark: SparkSession, source_dir: str) -> DataFrame:
             pairs_t.commit(pairs.join(touched, ["from_currency", "to_currency"], "left_anti")
                            .unionByName(fresh), batch_id)
         if not already_applied(versions_t, batch_id):
-            versions_t.commit(merged, batch_id)
+            versions_t.append(newer, batch_id)
 
     run_available(feed_stream(spark, source_dir, "exchange_rates"), handle,
                   stream_checkpoint(versions_t, "latest_rates_stream"))
@@ -113,7 +119,7 @@ def spend_asof_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     hint = feed_size(spark, source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = facts_t.current()
+        stored = checkpointed(_stored_versions(facts_t, batch))
         newer = newer_than_stored(latest_version(batch), [stored])
         valued = (asof_rates(newer, rates, size_hint=hint)
                   .select("id", "loaded_at", "user_id",
@@ -143,8 +149,7 @@ def spend_asof_stream(spark: SparkSession, source_dir: str) -> DataFrame:
                 (F.coalesce(cur["facts"], F.lit(0)) + F.coalesce(delta["df"], F.lit(0))).alias("facts")),
                 batch_id)
         if not already_applied(facts_t, batch_id):
-            facts_t.commit(stored.join(ids, stored["id"] == ids["_id"], "left_anti")
-                           .unionByName(valued), batch_id)
+            facts_t.append(valued, batch_id)
 
     run_available(feed_stream(spark, source_dir, "transactions"), handle,
                   stream_checkpoint(facts_t, "spend_asof_stream"))
@@ -163,19 +168,12 @@ def stamp_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if already_applied(table, batch_id):
             return
-        stored = table.current()
-        newer = newer_than_stored(latest_version(batch), [stored]).checkpoint(eager=True)
-        if newer.isEmpty():
-            return
-        stamped = stamp_on_arrival(newer, read_rates(spark, source_dir),
-                                   size_hint=feed_size(spark, source_dir))
-        ids = newer.select(F.col("id").alias("_id"))
-        table.commit(stored.join(ids, stored["id"] == ids["_id"], "left_anti")
-                     .unionByName(stamped.select(*stored.columns)), batch_id)
+        table.append(stamp_on_arrival(latest_version(batch), read_rates(spark, source_dir),
+                                      size_hint=feed_size(spark, source_dir)), batch_id)
 
     run_available(feed_stream(spark, source_dir, "transactions"), handle,
                   stream_checkpoint(table, "stamp_stream"))
-    return table.current()
+    return latest_version(table.current())
 
 
 # ---------------------------------------------------------------- nesting
