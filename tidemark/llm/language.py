@@ -10,9 +10,7 @@ the coder its own words, and all languages would come out alike.
 
 from __future__ import annotations
 
-import functools
 import re
-import sys
 from collections import defaultdict
 
 import pandas as pd
@@ -24,19 +22,14 @@ UNDETERMINED = "und"
 # to compress it at all, and then all languages would tie.
 _SHORT = 200
 _BLOCK_BYTES = 1 << 14
-
-
-@functools.cache
-def _not_letters() -> re.Pattern[str]:
-    """Everything but letters; \\w also has numerals such as fractions."""
-    numerals = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-    return re.compile(rf"[\W\d_{numerals}]+")
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def normalized(text: str) -> str:
     """The words of ``text`` in lower case, without digits and signs, which
     say nothing about its language."""
-    return _not_letters().sub(" ", text.lower()).strip()
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    return words if any(map(str.isalpha, words)) else ""  # fractions alone are no words
 
 
 def fit_language_dictionaries(labelled: DataFrame, sample_documents: int = 400,
