@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tidemark.llm import jaccard_join
-from tidemark.llm.jaccard_join import jaccard_components
+from tidemark.llm.jaccard_join import _runs, jaccard_components
 
 
 def brute(rows, words, percent):
@@ -67,3 +68,15 @@ def test_empty_table_repeats_and_missing_ids(spark):
     got = jaccard_components(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, got), key=str) == sorted(
         [(4, 2, 4), (4, 2, 4), (9, 2, 4), (None, 2, None), (7, 0, 7)], key=str)
+
+
+@pytest.mark.parametrize(("percent", "sizes"), [(90, (10, 60, 70, 400, 5000)), (80, (5, 60, 70, 400, 5000))])
+def test_barely_similar_sets_share_a_run(percent, sizes):
+    rng = np.random.default_rng(3)
+    for size in sizes:
+        for _ in range(300):
+            union = rng.permutation(np.unique(rng.integers(1, 2**64 - 1, size, dtype=np.uint64)))
+            apart = size * (100 - percent) // 100
+            cut = rng.integers(0, apart + 1)
+            a, b = np.sort(union[cut:]), np.sort(np.delete(union, np.s_[cut:apart]))
+            assert np.intersect1d(_runs(a, percent), _runs(b, percent)).size
