@@ -70,8 +70,10 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes]) ->
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
+        import pyarrow as pa
         import zstandard
 
+        pa.default_memory_pool().release_unused()  # what earlier batches and tasks left in this worker
         coders = {
             lang: zstandard.ZstdCompressor(level=3, write_content_size=False, write_dict_id=False, dict_data=(
                 zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)))

@@ -8,6 +8,7 @@ an Arrow string column is hashed in place, without a Python object per word.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
