@@ -119,6 +119,19 @@ def test_validity_intervals_partition_time(spark):
             assert rows[-1][2] is None
 
 
+@pytest.mark.parametrize("n_segments", [1, 40])
+def test_intervals_of_many_quotes_of_one_currency(spark, n_segments):
+    """Each quote costs the same however many follow it: 400,000 would take
+    hours if every one went through all later ones."""
+    n = 400_000
+    at = F.timestamp_seconds(F.col("id") * 3).cast("timestamp_ntz")
+    quotes = spark.range(n).select("id", at.alias("ts"), F.lit("EUR").alias("k"))
+    found = validity_intervals(quotes, key="k", n_segments=n_segments)
+    seconds = F.unix_timestamp("valid_to") - F.unix_timestamp("valid_from")
+    row = found.agg(F.count("id"), F.count("valid_to"), F.min(seconds), F.max(seconds)).first()
+    assert tuple(row) == (n, n - 1, 3, 3)
+
+
 def test_latest_per_key_ranks_null_lowest(spark):
     rows = [(1, "A", None, None), (2, "A", BASE, None), (3, "B", None, None)]
     df = spark.createDataFrame(rows, SCHEMA_Q)

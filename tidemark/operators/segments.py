@@ -114,17 +114,17 @@ def segmented_fill(df: DataFrame, by: Sequence[str], order: Sequence[str], value
     window does the work; a value from an earlier (later) segment arrives
     through a table with one row per ``(by, _seg)``.  ``strict`` excludes the
     current row.  Every window partition is bounded by the segment size.
+
+    Backward fills run over the reversed order: Spark keeps a running value for
+    frames that start at the first row, but goes through the whole rest of the
+    partition again at every row for frames that end at the last one.
     """
     by = list(by)
     keys = by + [SEG]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    if backward:
-        frame = w.rowsBetween(1 if strict else 0, Window.unboundedFollowing)
-        inseg = F.first(value, ignorenulls=True).over(frame)
-    else:
-        frame = w.rowsBetween(Window.unboundedPreceding, -1 if strict else 0)
-        inseg = F.last(value, ignorenulls=True).over(frame)
-    filled = df.withColumn("_inseg", inseg)
+    way = F.desc if backward else F.asc
+    w = Window.partitionBy(*keys).orderBy(*[way(c) for c in order])
+    frame = w.rowsBetween(Window.unboundedPreceding, -1 if strict else 0)
+    filled = df.withColumn("_inseg", F.last(value, ignorenulls=True).over(frame))
     if not segmented:
         return filled.withColumnRenamed("_inseg", out)
 
@@ -133,11 +133,8 @@ def segmented_fill(df: DataFrame, by: Sequence[str], order: Sequence[str], value
     closing = (df.where(F.col(value).isNotNull())
                .groupBy(*keys).agg(pick(F.col(value), rank).alias("_close")))
     present = df.select(*keys).distinct()
-    cw = Window.partitionBy(*by).orderBy(SEG)
-    if backward:
-        carry = F.first("_close", ignorenulls=True).over(cw.rowsBetween(1, Window.unboundedFollowing))
-    else:
-        carry = F.last("_close", ignorenulls=True).over(cw.rowsBetween(Window.unboundedPreceding, -1))
+    cw = Window.partitionBy(*by).orderBy(way(SEG))
+    carry = F.last("_close", ignorenulls=True).over(cw.rowsBetween(Window.unboundedPreceding, -1))
     carried = (present.join(closing, keys, "left")
                .select(*keys, carry.alias("_carry")))
     return (filled.join(carried, keys, "left")
