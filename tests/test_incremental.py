@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir, feeds_dir, rows_of
 from fixtures import SEED_RATES, SEED_TX, rate_rows, tx_rows
 from tidemark.plans import generate, loads, spend
-from tidemark.sources.tables import RATES_SCHEMA
-from tidemark.streaming import jobs
+from tidemark.sources.tables import RATES_SCHEMA, SCHEMAS
+from tidemark.streaming import feeds, jobs
 
 LATER = dt.datetime(2018, 4, 2)
 
@@ -120,13 +120,23 @@ def test_variant_comparison_columns(spark):
     assert got[3]["variants_agree"]
 
 
-def test_line_stream_over_several_micro_batches(spark):
+def test_small_files_share_a_micro_batch(spark):
+    folder = feeds_dir(spark)
+    for name, rows in (("exchange_rates", rate_rows(SEED_RATES)), ("transactions", tx_rows(SEED_TX))):
+        for row in rows[:3]:
+            spark.createDataFrame([row], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    assert jobs.spend_asof_stream(spark, folder).count() > 0
+    assert jobs.stamp_stream(spark, folder).count() == 3
+    for name in ("stamped_transactions", "spend_asof_stream_facts"):
+        assert jobs._table(spark, folder, name, "id long").last_batch() == 0
+
+
+def test_line_stream_over_several_micro_batches(spark, monkeypatch):
     import os
     import tempfile
 
     from brute_nest import loads as jl
     from tidemark.plans import nesting
-    from tidemark.sources.tables import SCHEMAS
 
     t0 = dt.datetime(2018, 4, 1)
     rec = '{{"currency": "{c}", "country": "FR", "city": "{t}", "amount": {a}}}'
@@ -138,7 +148,8 @@ def test_line_stream_over_several_micro_batches(spark):
               for i in range(1, 3)]
     folder = tempfile.mkdtemp(prefix="tidemark-lines-")
     target = os.path.join(folder, "record_lines.parquet")
-    # Two part files, so the stream reads them as two micro-batches.
+    # Two part files, each larger than a micro-batch may be, so the stream reads them as two.
+    monkeypatch.setattr(feeds, "BATCH_BYTES", 1)
     spark.createDataFrame(early + late_1, SCHEMAS["record_lines"]).coalesce(1).write.parquet(target)
     spark.createDataFrame(late_2, SCHEMAS["record_lines"]).coalesce(1).write.mode("append").parquet(target)
     streamed = jobs.nest_record_lines_stream(spark, folder).collect()

@@ -19,16 +19,22 @@ from tidemark.operators.snapshots import SnapshotTable
 from tidemark.sources.tables import SCHEMAS
 
 
+# Files read by one micro-batch.  Handlers look up what they stored before and
+# read the other feed whole, so a batch per file would repeat that work for each.
+BATCH_BYTES = 4 << 30
+
+
 def feed_stream(spark: SparkSession, source_dir: str, name: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                batch_bytes: int | None = None) -> DataFrame:
     """The feed ``name`` under ``source_dir`` as a streaming DataFrame with
-    its declared schema; new files of the feed are picked up as they land.
+    its declared schema; new files of the feed are picked up as they land, as
+    many at a time as fit in ``batch_bytes`` (at least one).
 
     The feed is either a folder ``<name>.parquet`` of part files or single
     ``<name>*.parquet`` files directly in ``source_dir``.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+              .option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES))
     folder = f"{source_dir.rstrip('/')}/{name}.parquet"
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
