@@ -82,6 +82,15 @@ def test_visible_asof_matches_brute_force(spark, seed, fanout, n_segments):
     assert {r["fid"]: r["qid"] for r in got.collect()} == brute(quotes, facts, visible=True)
 
 
+@pytest.mark.parametrize("look_back,n_segments", [(0, None), (3, None), (3, 6)])
+def test_look_back_hands_over_to_the_tree(spark, look_back, n_segments):
+    quotes, facts = make_rows(10)
+    got = asof_join_visible(spark.createDataFrame(facts, SCHEMA_F), spark.createDataFrame(quotes, SCHEMA_Q), ["k"], ["k"],
+                            out="qid", fact_seen="seen", quote_seen="seen", fanout=4, look_back=look_back,
+                            n_segments=n_segments)
+    assert {r["fid"]: r["qid"] for r in got.collect()} == brute(quotes, facts, visible=True)
+
+
 @pytest.mark.parametrize("replays", [1, 4, 9])
 def test_replayed_quote_counts_from_its_first_delivery(spark, replays):
     day = dt.timedelta(days=1)

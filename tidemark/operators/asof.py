@@ -35,6 +35,8 @@ from tidemark.operators.segments import (
 AFTER_ALL = (1 << 63) - 1
 # Children per node of the tree that finds earlier quotes by load time.
 FANOUT = 128
+# Quotes before the newest one that are tried before the tree is.
+LOOK_BACK = 32
 
 
 def _keys(n: int) -> list[str]:
@@ -108,7 +110,7 @@ def asof_join_visible(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[s
                       quote_keys: Sequence[str], out: str = "er_id",
                       fact_ts: str = "ts", quote_ts: str = "ts", quote_id: str = "id",
                       fact_seen: str = "loaded_at", quote_seen: str = "loaded_at",
-                      fanout: int = FANOUT, rows_per_segment: int = ROWS_PER_SEGMENT,
+                      fanout: int = FANOUT, look_back: int = LOOK_BACK, rows_per_segment: int = ROWS_PER_SEGMENT,
                       n_segments: int | None = None, size_hint: int | None = None) -> DataFrame:
     """As-of join that only sees quotes already loaded when the fact was.
 
@@ -118,11 +120,14 @@ def asof_join_visible(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[s
     writes that quote's id to ``out`` (NULL when none).  A quote delivered
     several times counts as seen when it first came.
 
-    The sorted scan finds the plain as-of winner, which is usually visible.
-    Facts that came before it look further back in a tree over the quotes of
-    their key: every node knows when the first quote below each of its
-    ``fanout`` children was seen, so however many quotes were late, a fact
-    takes two joins per level and no quote is looked at one by one.
+    The sorted scan finds the plain as-of winner.  Where quotes are dense, many
+    facts come before it, so it brings along those of the ``look_back`` quotes
+    before it that were seen earlier than all after them: a fact only ever takes
+    one of these, and they are few.  Facts that came before all of them look
+    further back in a tree over the quotes of their key: every node knows when
+    the first quote below each of its ``fanout`` children was seen, so however
+    many quotes were late, a fact takes two joins per level and no quote is
+    looked at one by one.
     """
     nk = len(fact_keys)
     keys = _keys(nk)
@@ -136,13 +141,14 @@ def asof_join_visible(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[s
            .distinct())
     bounds = segment_boundaries([q.select("_t"), pts.select(F.col("_pt").alias("_t"))], "_t",
                                 rows_per_segment, n_segments, size_hint)
-    q = checkpointed(_numbered(q, keys, bounds))
+    q = checkpointed(_numbered(q, keys, bounds, look_back))
     newest = _scan(pts.withColumn("_qt", F.col("_pt")).withColumn("_qo", F.lit(AFTER_ALL)),
-                   q.withColumn("_val", F.struct("_pos", F.col("_o").alias("id"), "_seen")), nk, bounds)
-    newest = checkpointed(newest.where(F.col("_match").isNotNull()).select(*keys, "_pt", "_pseen", "_match.*"))
-    visible = F.col("_seen") <= F.col("_pseen")
-    stamps = newest.where(visible).select(*keys, "_pt", "_pseen", F.col("id").alias(out))
-    late = newest.where(~visible & (F.col("_pos") > 0)).select(*keys, "_pt", "_pseen", "_pos")
+                   q.withColumn("_val", F.struct((F.col("_pos") - F.col("_tried")).alias("_pos"), "_near")), nk, bounds)
+    visible = F.filter("_match._near", lambda c: c["seen"] <= F.col("_pseen"))
+    newest = checkpointed(newest.where(F.col("_match").isNotNull()).select(
+        *keys, "_pt", "_pseen", "_match._pos", F.try_element_at(visible, F.lit(1))["id"].alias("id")))
+    stamps = newest.where("id is not null").select(*keys, "_pt", "_pseen", F.col("id").alias(out))
+    late = newest.where("id is null and _pos > 0").select(*keys, "_pt", "_pseen", "_pos")
     if not late.isEmpty():
         stamps = stamps.unionByName(_newest_seen_before(late, q, keys, fanout).withColumnRenamed("id", out))
     cond = ([facts[c] == stamps[k] for c, k in zip(fact_keys, keys)]
@@ -150,13 +156,23 @@ def asof_join_visible(facts: DataFrame, quotes: DataFrame, fact_keys: Sequence[s
     return facts.join(stamps, cond, "left").drop(*keys, "_pt", "_pseen")
 
 
-def _numbered(quotes: DataFrame, keys: Sequence[str], bounds: list[int]) -> DataFrame:
+def _numbered(quotes: DataFrame, keys: Sequence[str], bounds: list[int], look_back: int) -> DataFrame:
     """Quotes with ``_pos``, their place 0, 1, 2, ... among those of their key
     by ``(_t, _o)``.  Segments are numbered on their own and then shifted by
-    the number of quotes before them."""
+    the number of quotes before them.
+
+    ``_near`` holds the quote itself and those of the ``_tried`` quotes before
+    it that were seen earlier than every later one up to it, newest first."""
     quotes = with_segment(quotes, "_t", bounds)
-    within = F.row_number().over(Window.partitionBy(*keys, SEG).orderBy("_t", "_o")) - 1
-    quotes = quotes.withColumn("_pos", within.cast("bigint"))
+    order = Window.partitionBy(*keys, SEG).orderBy("_t", "_o")
+    seen = F.struct(F.col("_seen").alias("seen"), F.col("_o").alias("id"))
+    near = F.collect_list(seen).over(order.rowsBetween(-look_back, 0))
+    earlier = F.aggregate(
+        F.reverse("_near"), F.slice("_near", 1, 0),
+        lambda kept, c: F.when(F.coalesce(c["seen"] < F.try_element_at(kept, F.lit(-1))["seen"], F.lit(True)),
+                               F.concat(kept, F.array(c))).otherwise(kept))
+    quotes = (quotes.withColumns({"_pos": (F.row_number().over(order) - 1).cast("bigint"), "_near": near})
+              .withColumns({"_tried": F.size("_near") - 1, "_near": earlier}))
     if not bounds:
         return quotes.drop(SEG)
     before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
