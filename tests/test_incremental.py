@@ -131,6 +131,20 @@ def test_small_files_share_a_micro_batch(spark):
         assert jobs._table(spark, folder, name, "id long").last_batch() == 0
 
 
+def small_rate_files(spark) -> str:
+    """Four quotes, each in a file of its own."""
+    folder = feeds_dir(spark)
+    for row in rate_rows(SEED_RATES)[:4]:
+        spark.createDataFrame([row], RATES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/exchange_rates.parquet")
+    return folder
+
+
+def test_small_rate_files_are_loaded_at_once(spark):
+    folder = small_rate_files(spark)
+    assert jobs.load_exchange_rates_stream(spark, folder).count() == 4
+    assert len(loads.rate_tables(spark, folder)[0]._snapshots()) == 1
+
+
 def test_line_stream_over_several_micro_batches(spark, monkeypatch):
     import os
     import tempfile
