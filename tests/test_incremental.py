@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, feeds_dir, rows_of
 from fixtures import SEED_RATES, SEED_TX, rate_rows, tx_rows
-from tidemark.plans import generate, loads, spend
+from tidemark.plans import generate, loads, rates, spend
 from tidemark.sources.tables import RATES_SCHEMA, SCHEMAS
 from tidemark.streaming import feeds, jobs
 
@@ -145,6 +145,12 @@ def test_small_rate_files_are_loaded_at_once(spark):
     assert len(loads.rate_tables(spark, folder)[0]._snapshots()) == 1
 
 
+def test_small_rate_files_update_pairs_once(spark):
+    folder = small_rate_files(spark)
+    assert rows_of(jobs.latest_rates_stream(spark, folder)) == rows_of(rates.latest_quote_per_pair(spark, folder))
+    assert len(jobs._table(spark, folder, "latest_quote_per_pair", jobs.PAIR_SCHEMA)._snapshots()) == 1
+
+
 def test_line_stream_over_several_micro_batches(spark, monkeypatch):
     import os
     import tempfile
