@@ -219,3 +219,27 @@ def test_asof_ignores_session_time_zone_gaps(spark):
             assert {r["fid"]: r["qid"] for r in got.collect()} == brute(quotes, facts)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("join", ["plain", "visible"])
+def test_given_segments_spare_a_pass_over_the_facts(spark, join):
+    from tidemark.operators import segments
+
+    quotes, facts = make_rows(12)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    f = spark.createDataFrame(spark.sparkContext.parallelize(facts, 2).mapPartitions(counted), SCHEMA_F)
+    q = spark.createDataFrame(quotes, SCHEMA_Q)
+    bounds = segments.segment_boundaries([q.select("ts")], "ts", n_segments=4)
+    if join == "plain":
+        got = asof_join(f, q, ["k"], ["k"], {"qid": "id"}, bounds=bounds)
+    else:
+        got = asof_join_visible(f, q, ["k"], ["k"], out="qid", fact_seen="seen", quote_seen="seen", bounds=bounds)
+    assert {r["fid"]: r["qid"] for r in got.collect()} == brute(quotes, facts, visible=join == "visible")
+    # Once for the distinct points, once to give them their quotes.
+    assert read.value <= 2 * len(facts)

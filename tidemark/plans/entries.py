@@ -17,7 +17,7 @@ from tidemark.operators.snapshots import SnapshotTable
 from tidemark.plans.spend import TARGET, asof_rates
 from tidemark.session import checkpointed, run_output_dir
 from tidemark.sources.literals import literal_rows
-from tidemark.sources.tables import RATES_SCHEMA, feed_size, gbp_quotes, reduced_rates, reduced_transactions
+from tidemark.sources.tables import RATES_SCHEMA, feed_segments, gbp_quotes, reduced_rates, reduced_transactions
 
 ENTRY_SCHEMA = "ts TIMESTAMP_NTZ, from_currency VARCHAR(3), to_currency VARCHAR(3), rate DECIMAL(18,8)"
 
@@ -61,12 +61,12 @@ def enter_missing_quotes(spark: SparkSession, source_dir: str, quotes: Sequence[
     spans = F.broadcast(quote_spans(entered, table.current()).withColumnRenamed("currency", "_currency"))
     inside = (F.col("currency") == F.col("_currency")) & (F.col("ts") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
-    hint = feed_size(spark, source_dir)
-    changed = asof_rates(facts.where("amount is not null").join(spans, inside), rates, size_hint=hint)
+    bounds = feed_segments(spark, source_dir)
+    changed = asof_rates(facts.where("amount is not null").join(spans, inside), rates, bounds=bounds)
     gain = exact_gbp("amount", rate_or_one("new_rate")) - exact_gbp("amount", rate_or_one("rate"))
     changes = checkpointed(changed.groupBy(F.col("user_id").alias("_user")).agg(F.sum(gain).alias("gain")).where("gain <> 0"))
     same_user = F.col("user_id").eqNullSafe(F.col("_user"))
-    before = asof_rates(facts.join(changes, same_user, "left_semi"), rates, target=TARGET, size_hint=hint).groupBy("user_id").agg(
+    before = asof_rates(facts.join(changes, same_user, "left_semi"), rates, target=TARGET, bounds=bounds).groupBy("user_id").agg(
         exact_sum(exact_gbp("amount", rate_or_one("rate"))).alias("spent_before"))
     after = (F.col("spent_before").cast("decimal(37,12)") + F.col("gain").cast("decimal(37,12)")).cast("decimal(38,12)")
     return before.join(changes, same_user).select("user_id", "spent_before", after.alias("spent_after")).orderBy(

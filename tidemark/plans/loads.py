@@ -22,7 +22,7 @@ from tidemark.operators.asof import asof_join
 from tidemark.operators.snapshots import SnapshotTable, upsert
 from tidemark.plans.spend import ARRIVAL_STAMPS_SQL, stamp_on_arrival
 from tidemark.sources.tables import (
-    REDUCED_FEEDS_SQL, RATES_SCHEMA, feed_size, TRANSACTIONS_SCHEMA, latest_version, read_rates,
+    REDUCED_FEEDS_SQL, RATES_SCHEMA, feed_segments, TRANSACTIONS_SCHEMA, latest_version, read_rates,
     read_transactions)
 
 
@@ -124,7 +124,7 @@ def apply_transaction_batch(spark: SparkSession, source_dir: str, feed_rows: Dat
         return
     fits = varchar_fits("currency")
     typed = stamp_on_arrival(newer.where(fits).withColumn("currency", varchar_cut("currency")), rates,
-                             size_hint=feed_size(spark, source_dir))
+                             bounds=feed_segments(spark, source_dir))
     _apply(table, quarantine, newer, fits, typed, batch)
 
 
@@ -179,9 +179,9 @@ def backfill_er_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = latest_version(read_transactions(spark, source_dir))
     rates = read_rates(spark, source_dir)
     gbp = rates.where(F.col("to_currency") == "GBP")
-    hint = feed_size(spark, source_dir)
-    old = stamp_on_arrival(facts.select("id", "ts", "currency", "loaded_at"), rates, size_hint=hint)
-    new = asof_join(old, gbp, ["currency"], ["from_currency"], {"new_er_id": "id"}, size_hint=hint)
+    bounds = feed_segments(spark, source_dir)
+    old = stamp_on_arrival(facts.select("id", "ts", "currency", "loaded_at"), rates, bounds=bounds)
+    new = asof_join(old, gbp, ["currency"], ["from_currency"], {"new_er_id": "id"}, bounds=bounds)
     changed = (new.where(~F.col("er_id").eqNullSafe(F.col("new_er_id")))
                .select("id", F.col("er_id").alias("old_er_id"), "new_er_id")
                .checkpoint(eager=True))
@@ -192,7 +192,7 @@ def backfill_er_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     # by what they hold, not by what the feed said.
     stored = table.current()
     restamped = asof_join(stored, gbp, ["currency"], ["from_currency"], {"new_er_id": "id"},
-                          size_hint=hint).checkpoint(eager=True)
+                          bounds=bounds).checkpoint(eager=True)
     if not restamped.where(~F.col("er_id").eqNullSafe(F.col("new_er_id"))).isEmpty():
         table.commit(restamped.withColumn("er_id", F.col("new_er_id")).select(*stored.columns), writer="backfill")
     return changed

@@ -15,7 +15,7 @@ from tidemark.functions.columns import exact_gbp, exact_sum, rate_or_one, varcha
 from tidemark.operators.asof import asof_join
 from tidemark.operators.segments import ts_micros
 from tidemark.sources.tables import (
-    REDUCED_FEEDS_SQL, feed_size, gbp_quotes, is_target, read_rates, read_transactions, reduced_rates, reduced_transactions)
+    REDUCED_FEEDS_SQL, feed_segments, gbp_quotes, is_target, read_rates, read_transactions, reduced_rates, reduced_transactions)
 
 
 def duplicate_ids(df: DataFrame, key: str = "id") -> DataFrame:
@@ -65,7 +65,7 @@ def unconverted_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = reduced_transactions(spark, source_dir).where(~is_target(F.col("currency")))
     quotes = gbp_quotes(reduced_rates(spark, source_dir))
     rated = asof_join(facts, quotes, ["currency"], ["from_currency"], {"er_id": "id"},
-                      size_hint=feed_size(spark, source_dir))
+                      bounds=feed_segments(spark, source_dir))
     missing = rated.where(F.col("er_id").isNull())
     quoted = (quotes.where(F.col("ts").isNotNull() & F.col("from_currency").isNotNull())
               .select(F.col("from_currency").alias("_quoted")).distinct())
@@ -89,7 +89,7 @@ def stale_rate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     quotes = gbp_quotes(reduced_rates(spark, source_dir))
     rated = asof_join(facts, quotes, ["currency"], ["from_currency"],
                       {"er_id": "id", "quote_ts": "ts"}, how="inner",
-                      size_hint=feed_size(spark, source_dir))
+                      bounds=feed_segments(spark, source_dir))
     age = ((ts_micros("ts") - ts_micros("quote_ts")) / F.lit(1_000_000)).cast("decimal(18,6)")
     return (rated.withColumn("age_seconds", age)
             .where(F.col("age_seconds") > F.lit(STALE_AFTER_SECONDS))
@@ -104,7 +104,7 @@ def spend_by_rate_age(spark: SparkSession, source_dir: str) -> DataFrame:
     quotes = gbp_quotes(reduced_rates(spark, source_dir))
     rated = asof_join(facts, quotes, ["currency"], ["from_currency"],
                       {"er_id": "id", "rate": "rate", "quote_ts": "ts"},
-                      size_hint=feed_size(spark, source_dir))
+                      bounds=feed_segments(spark, source_dir))
     age = ts_micros("ts") - ts_micros("quote_ts")
     band = (F.when(F.col("er_id").isNull(), "none")
             .when(age < F.lit(60_000_000), "minute")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import exact_gbp, rate_or_one
 from tidemark.plans.spend import asof_rates, stamp_on_arrival
 from tidemark.sources.tables import (
-    REDUCED_FEEDS_SQL, feed_size, gbp_quotes, latest_version, read_rates, read_transactions, reduced_rates, reduced_transactions)
+    REDUCED_FEEDS_SQL, feed_segments, gbp_quotes, latest_version, read_rates, read_transactions, reduced_rates, reduced_transactions)
 
 
 def _versions(feed: DataFrame) -> DataFrame:
@@ -31,14 +31,14 @@ def restated_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     close, ``current_gbp`` all of them; ``late_gbp`` is the part of it from
     transactions of which nothing had arrived.  A correction of a quote changes
     its rate, not its time or currencies."""
-    hint = feed_size(spark, source_dir)
+    bounds = feed_segments(spark, source_dir)
     close = F.date_add(F.to_date("ts"), 1).cast("timestamp_ntz")
     value = exact_gbp("amount", rate_or_one("rate"))
     rates = read_rates(spark, source_dir)
 
     first = read_transactions(spark, source_dir).groupBy(F.col("id").alias("_id")).agg(F.min("loaded_at").alias("first_loaded"))
     now = asof_rates(reduced_transactions(spark, source_dir).where("ts is not null and amount is not null"),
-                     reduced_rates(spark, source_dir), size_hint=hint)
+                     reduced_rates(spark, source_dir), bounds=bounds)
     now = now.join(first, F.col("id") == F.col("_id")).select(
         "user_id", F.to_date("ts").alias("day"), F.lit(0).cast("decimal(37,12)").alias("reported"), value.alias("current"),
         F.when(F.col("first_loaded") >= close, value).alias("late"))
@@ -46,7 +46,7 @@ def restated_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     # What could be seen just before the close.
     then = _versions(read_transactions(spark, source_dir)).where("ts is not null and amount is not null").where(_known_at(close))
     then = stamp_on_arrival(then.select("user_id", "ts", "currency", "amount", (close - F.expr("interval 1 microsecond")).alias("loaded_at")),
-                            rates, size_hint=hint)
+                            rates, bounds=bounds)
     quotes = _versions(gbp_quotes(rates)).select(F.col("id").alias("_rate_id"), "rate", "loaded_at", "replaced_at")
     key = F.coalesce("er_id", -1 - F.pmod(F.xxhash64("user_id", "ts", "amount"), F.lit(1 << 20)))
     then = then.drop("loaded_at").withColumns({"_key": key, "_close": close})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import exact_gbp, exact_sum, rate_or_one
 from tidemark.operators.asof import asof_join
 from tidemark.operators.segments import SEG, segment_boundaries, segmented_fill, with_segment
-from tidemark.sources.tables import feed_size, reduced_rates, reduced_transactions
+from tidemark.sources.tables import feed_segments, feed_size, reduced_rates, reduced_transactions
 
 TARGETS = ("GBP", "EUR", "USD", "HUF")
 
@@ -32,7 +32,7 @@ def rate_boards(quotes: DataFrame, targets: Sequence[str], n_segments: int | Non
     for i, target in enumerate(targets):
         boards = segmented_fill(
             boards.withColumn(f"_own_{i}", F.when(F.col("to_currency") == target, F.struct("rate"))),
-            ["from_currency"], ["ts", "id"], f"_own_{i}", f"_board_{i}", segmented=bool(bounds))
+            ["from_currency"], ["ts", "id"], f"_own_{i}", f"_board_{i}", last_segment=len(bounds))
     return boards.drop(SEG).select("from_currency", "ts", "id",
                          *[F.col(f"_board_{i}.rate").alias(f"rate_{i}") for i in range(len(targets))])
 
@@ -46,7 +46,7 @@ def spend_in_target_currencies(spark: SparkSession, source_dir: str, targets: Se
                          size_hint=feed_size(spark, source_dir, ("exchange_rates",)))
     rates = [f"rate_{i}" for i in range(len(targets))]
     rated = asof_join(facts, boards, ["currency"], ["from_currency"], {r: r for r in rates},
-                      size_hint=feed_size(spark, source_dir))
+                      bounds=feed_segments(spark, source_dir))
     per_target = rated.select("user_id", "currency", "amount", F.explode(F.array(*[
         F.struct(F.lit(target).alias("target_currency"), F.col(r).alias("rate")) for target, r in zip(targets, rates)])).alias("_t")
     ).select("user_id", "currency", "amount", "_t.*")

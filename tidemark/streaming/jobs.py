@@ -28,7 +28,7 @@ from tidemark.plans.spend import ARRIVAL_STAMPS_SQL, asof_rates, stamp_on_arriva
 from tidemark.session import checkpointed
 from tidemark.sources.json_records import line_records
 from tidemark.sources.tables import (
-    RATES_SCHEMA, RECORD_LINES_SCHEMA, TRANSACTIONS_SCHEMA, feed_size, latest_version, read_rates,
+    RATES_SCHEMA, RECORD_LINES_SCHEMA, TRANSACTIONS_SCHEMA, feed_segments, latest_version, read_rates,
     reduced_rates)
 from tidemark.streaming.feeds import feed_stream, run_available, stream_checkpoint
 
@@ -116,12 +116,12 @@ def spend_asof_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     facts_t = _table(spark, source_dir, "spend_asof_stream_facts", FACT_STATE_SCHEMA)
     totals_t = _table(spark, source_dir, "spend_asof_stream_totals", TOTALS_SCHEMA)
     rates = reduced_rates(spark, source_dir)
-    hint = feed_size(spark, source_dir)
+    bounds = feed_segments(spark, source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = checkpointed(_stored_versions(facts_t, batch))
         newer = newer_than_stored(latest_version(batch), [stored])
-        valued = (asof_rates(newer, rates, size_hint=hint)
+        valued = (asof_rates(newer, rates, bounds=bounds)
                   .select("id", "loaded_at", "user_id",
                           exact_gbp("amount", rate_or_one("rate")).alias("gbp"))
                   .checkpoint(eager=True))
@@ -169,7 +169,7 @@ def stamp_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         if already_applied(table, batch_id):
             return
         table.append(stamp_on_arrival(latest_version(batch), read_rates(spark, source_dir),
-                                      size_hint=feed_size(spark, source_dir)), batch_id)
+                                      bounds=feed_segments(spark, source_dir)), batch_id)
 
     run_available(feed_stream(spark, source_dir, "transactions"), handle,
                   stream_checkpoint(table, "stamp_stream"))
