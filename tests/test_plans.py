@@ -65,3 +65,14 @@ def test_segmented_asof_windows_are_partitioned(spark):
     # Every window is partitioned by the key; the scan window also by segment.
     assert all("_k0" in a for a in args)
     assert any("_seg" in a for a in args)
+
+
+def test_spend_comparison_reduces_each_feed_once(spark, monkeypatch):
+    calls = []
+    for name in ("reduced_transactions", "reduced_rates"):
+        def reduced(*args, name=name, job=getattr(spend, name)):
+            calls.append(name)
+            return job(*args)
+        monkeypatch.setattr(spend, name, reduced)
+    spend.spend_variant_comparison(spark, data_dir("sf0.001"))
+    assert sorted(calls) == ["reduced_rates", "reduced_transactions"]
