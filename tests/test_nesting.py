@@ -301,3 +301,10 @@ def test_only_whole_json_values_count(spark):
                "20.0": "20", "0.0": "0", "100": "100"}
     df = spark.createDataFrame([(t,) for t in numbers], "t string")
     assert {r.t: r.p for r in df.select("t", plain_number_text("t").alias("p")).collect()} == numbers
+
+
+def test_uploads_are_judged_without_a_shuffle(spark):
+    uploads = spark.read.parquet(f"{uploads_dir(spark, [(['city'], TWO_ROWS)])}/json_uploads.parquet")
+    status = nesting.upload_status(spark, uploads)
+    assert [tuple(r) for r in status.select("upload_id", "status").collect()] == [(1, "ok")]
+    assert "Exchange" not in status._jdf.queryExecution().executedPlan().toString()

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import variant_kind
 from tidemark.operators.ids import prefix_offsets
 from tidemark.operators.nesting import nest_paths, record_leaf, record_path
-from tidemark.session import run_output_dir
+from tidemark.session import checkpointed, run_output_dir
 from tidemark.sources.json_records import (
-    first_upload_record, line_records, parsed_uploads, sorted_keys, upload_elements)
+    RECORD_MAP, first_upload_record, line_records, parsed_uploads, sorted_keys, upload_elements)
 from tidemark.sources.tables import read_table, reduced_transactions
 
 # Levels of the landed-lines nesting job, in depth order.
 LINE_LEVELS = ["currency", "country", "city"]
 
 
-def _bad_level_value(record: str, levels) -> F.Column:
-    return F.exists(levels, lambda lv: variant_kind(F.element_at(F.col(record), lv)).isin("array", "object"))
+def _bad_level_value(record: Column, levels: Column) -> Column:
+    return F.exists(levels, lambda lv: variant_kind(F.element_at(record, lv)).isin("array", "object"))
 
 
 def _unknown(levels, keys) -> F.Column:
@@ -41,17 +41,16 @@ def upload_status(spark: SparkSession, uploads: DataFrame) -> DataFrame:
     ``not_array``, ``key_sets_differ``, ``unknown_level``, ``repeated_level``,
     ``bad_level_value``, ``ok``.
     """
-    base = parsed_uploads(uploads).select("upload_id", "levels", "parse_status")
-    elems = upload_elements(uploads.where(F.col("body").isNotNull()))
-    recs = elems.where(F.col("record").isNotNull()).withColumn("keys", sorted_keys("record"))
-    first = recs.groupBy("upload_id").agg(F.min_by("keys", "position").alias("first_keys"))
-    per_upload = (recs.join(first, "upload_id")
-                  .groupBy("upload_id")
-                  .agg(F.max(F.col("keys") != F.col("first_keys")).alias("differ"),
-                       F.max(F.coalesce(_bad_level_value("record", F.col("levels")), F.lit(False)))
-                       .alias("bad_value"),
-                       F.first("first_keys").alias("first_keys")))
-    df = base.join(per_upload, "upload_id", "left")
+    # Each upload is judged in its own row, so its body is parsed once and not shuffled.
+    df = parsed_uploads(uploads).select(
+        "upload_id", "levels", "parse_status",
+        F.expr(f"transform(elements, e -> try_variant_get(e, '$', '{RECORD_MAP}'))").alias("records"))
+    df = df.select(
+        "upload_id", "levels", "parse_status",
+        F.transform("records", sorted_keys).alias("keys"),
+        F.exists("records", lambda r: _bad_level_value(r, F.col("levels"))).alias("bad_value"))
+    df = df.withColumn("first_keys", F.get("keys", F.lit(0))).withColumn(
+        "differ", F.exists("keys", lambda k: k != F.col("first_keys")))
     no_levels = F.col("levels").isNull() | (F.size("levels") == 0)
     status = (F.when(F.col("parse_status") == "no_file", "no_file")
               .when(no_levels, "no_levels")
@@ -85,7 +84,7 @@ def write_documents(answers: DataFrame, path: str) -> None:
 
 def nest_upload_frame(spark: SparkSession, uploads: DataFrame) -> DataFrame:
     """:func:`nest_uploads` over any frame of uploads (batch or micro-batch)."""
-    status = upload_status(spark, uploads)
+    status = checkpointed(upload_status(spark, uploads))
     ok = status.where(F.col("status") == "ok").select("upload_id")
     recs = (upload_elements(uploads.join(ok, "upload_id", "left_semi"))
             .withColumn("_path", record_path("record", F.col("levels")))
