@@ -14,6 +14,7 @@ from brute_nest import file_result, key_text, loads, upload_result
 from conftest import data_dir, feeds_dir
 from fixtures import SAMPLE_BODY, SAMPLE_TREES
 from tidemark.plans import nesting
+from tidemark.sources.json_records import line_records
 
 T0 = dt.datetime(2018, 4, 1)
 
@@ -308,3 +309,12 @@ def test_uploads_are_judged_without_a_shuffle(spark):
     status = nesting.upload_status(spark, uploads)
     assert [tuple(r) for r in status.select("upload_id", "status").collect()] == [(1, "ok")]
     assert "Exchange" not in status._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landed_files_are_judged_in_one_pass(spark):
+    rows = [(1, 1, 1, "a", '{"city": "Rome"}', T0), (2, 1, 2, "a", '{"country": "IT"}', T0), (3, 1, 3, "a", " ", T0),
+            (4, 2, 1, "b", '{"city": "Rome"}', T0), (5, 2, 2, "b", " ", T0), (6, 3, 1, "c", " ", T0), (7, 4, 1, "d", '{"city": [1]}', T0)]
+    lines = line_records(spark.read.parquet(f"{feeds_dir(spark, record_lines=rows)}/record_lines.parquet"))
+    status = nesting.line_file_status(lines, ["city"])
+    assert dict(map(tuple, status.collect())) == {1: "key_sets_differ", 2: "ok", 3: "unknown_level", 4: "bad_level_value"}
+    assert status._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1

@@ -211,18 +211,15 @@ def record_lines_typed(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_file_status(lines: DataFrame, levels: list[str] = LINE_LEVELS) -> DataFrame:
     """``file_id, status`` per landed file: ``malformed``, ``key_sets_differ``,
     ``unknown_level``, ``bad_level_value`` or ``ok``."""
-    recs = lines.where(~F.col("blank")).withColumn(
-        "keys", F.when(F.col("is_object"), sorted_keys("record")))
-    first = (recs.where("is_object").groupBy("file_id")
-             .agg(F.min_by("keys", "line_no").alias("first_keys")))
     lv = F.array(*[F.lit(x) for x in levels])
-    flags = (recs.join(first, "file_id", "left").groupBy("file_id")
-             .agg(F.max(~F.col("is_object")).alias("malformed"),
-                  F.max(F.col("keys") != F.col("first_keys")).alias("differ"),
-                  F.max(F.coalesce(_bad_level_value("record", lv), F.lit(False))).alias("bad_value"),
-                  F.first("first_keys", ignorenulls=True).alias("first_keys")))
-    files = lines.select("file_id").distinct()
-    df = files.join(flags, "file_id", "left")
+    # All key sets of a file are alike when the least and the greatest are.
+    df = (lines.select("file_id", (~F.col("blank") & ~F.col("is_object")).alias("malformed"),
+                       F.when(F.col("is_object"), sorted_keys("record")).alias("keys"),
+                       _bad_level_value(F.col("record"), lv).alias("bad_value"))
+          .groupBy("file_id")
+          .agg(F.max("malformed").alias("malformed"), (F.min("keys") != F.max("keys")).alias("differ"),
+               F.max("bad_value").alias("bad_value"),
+               F.min("keys").alias("first_keys")))
     status = (F.when(F.coalesce("malformed", F.lit(False)), "malformed")
               .when(F.coalesce("differ", F.lit(False)), "key_sets_differ")
               .when(F.col("first_keys").isNull() | _unknown(lv, F.col("first_keys")), "unknown_level")
@@ -233,7 +230,7 @@ def line_file_status(lines: DataFrame, levels: list[str] = LINE_LEVELS) -> DataF
 
 def nest_line_frame(lines: DataFrame, levels: list[str] = LINE_LEVELS) -> DataFrame:
     """:func:`nest_record_lines` over any frame of parsed lines."""
-    status = line_file_status(lines, levels)
+    status = checkpointed(line_file_status(lines, levels))
     ok = status.where(F.col("status") == "ok").select("file_id")
     lv = F.array(*[F.lit(x) for x in levels])
     recs = (lines.where(F.col("is_object")).join(ok, "file_id", "left_semi")
