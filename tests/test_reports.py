@@ -131,6 +131,13 @@ def test_landed_spend_by_city(spark):
 
 # ---------------------------------------------------------------- folders
 
+def test_landed_records_are_parsed_before_the_join(spark):
+    folder = feeds_dir(spark, record_lines=[(1, 1, 1, "a", '{"currency": "GBP", "amount": 2}', T0)])
+    spend = landed.landed_spend_by_city(spark, folder)
+    assert [tuple(row) for row in spend.collect()] == [(None, None, 1, D(2))]
+    assert "parse_json" not in spend._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_nest_json_folder(spark, scratch):
     """Files made up for the test, valid and broken ones."""
     one, two = '{"city": "Rome", "n": 1}', '{"n": 2.0, "city": "Rome", "n": 3}'

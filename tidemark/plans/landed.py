@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import exact_gbp, exact_sum, rate_or_one
 from tidemark.operators.asof import asof_join
 from tidemark.plans.nesting import typed_fields
-from tidemark.session import run_output_dir
+from tidemark.session import checkpointed, run_output_dir
 from tidemark.sources.json_records import line_records
 from tidemark.sources.tables import feed_size, gbp_quotes, read_table, reduced_rates
 
@@ -20,7 +20,8 @@ def landed_spend_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = line_records(read_table(spark, source_dir, "record_lines"))
     (lines.where("not is_object and not blank").select("line_id", "file_id", "line_no", "path", "line", "received_at")
      .write.mode("errorifexists").parquet(run_output_dir(spark, "quarantine", "landed_spend")))
-    records = lines.where("is_object").select("received_at", *typed_fields())
+    # Both sides of the join to come need the fields, which are costly to parse.
+    records = checkpointed(lines.where("is_object").select("received_at", *typed_fields()))
     rated = asof_join(records, gbp_quotes(reduced_rates(spark, source_dir)), ["currency"], ["from_currency"], {"rate": "rate"},
                       fact_ts="received_at", size_hint=feed_size(spark, source_dir, ("record_lines", "exchange_rates")))
     return rated.groupBy("country", "city").agg(
