@@ -235,6 +235,14 @@ def test_restated_days(spark):
     assert got == {1: (first, D(5), D(6), D(0)), 3: (first, D(0), D(4), D(4)), 4: (first, D(5), D(7), D(0))}
 
 
+def test_restated_days_read_transactions_once(spark):
+    facts = [(1, None, T0 + HOUR, 1, "GBP", D("4"), T0 + 24 * HOUR)]
+    restated = restatements.restated_daily_spend(spark, feeds_dir(spark, transactions=facts))
+    assert restated.count() == 1
+    plan = restated._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Relation" in line and "user_id" in line]
+
+
 def test_restated_days_match_sql(spark):
     folder = data_dir("sf0.001")
     assert_same(rows_of(restatements.restated_daily_spend(spark, folder)), sql_rows(folder, restatements.RESTATED_DAILY_SPEND_SQL))

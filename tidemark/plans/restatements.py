@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import exact_gbp, rate_or_one
 from tidemark.plans.spend import asof_rates, stamp_on_arrival
+from tidemark.session import checkpointed
 from tidemark.sources.tables import (
-    REDUCED_FEEDS_SQL, feed_segments, gbp_quotes, latest_version, read_rates, read_transactions, reduced_rates, reduced_transactions)
+    REDUCED_FEEDS_SQL, feed_segments, gbp_quotes, latest_version, read_rates, read_transactions, reduced_rates)
 
 
 def _versions(feed: DataFrame) -> DataFrame:
@@ -36,17 +37,20 @@ def restated_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     value = exact_gbp("amount", rate_or_one("rate"))
     rates = read_rates(spark, source_dir)
 
-    first = read_transactions(spark, source_dir).groupBy(F.col("id").alias("_id")).agg(F.min("loaded_at").alias("first_loaded"))
-    now = asof_rates(reduced_transactions(spark, source_dir).where("ts is not null and amount is not null"),
-                     reduced_rates(spark, source_dir), bounds=bounds)
-    now = now.join(first, F.col("id") == F.col("_id")).select(
+    # The newest version of each transaction and those known when their day closed.
+    # Both as-of joins read them more than once, so they are kept.
+    facts = _versions(read_transactions(spark, source_dir)).withColumns(
+        {"first_loaded": F.min("loaded_at").over(Window.partitionBy("id")), "newest": F.col("replaced_at").isNull(), "reported": _known_at(close)})
+    facts = checkpointed(facts.where("ts is not null and amount is not null and (newest or reported)").select(
+        "user_id", "ts", "currency", "amount", "newest", "reported", (F.col("first_loaded") >= close).alias("is_late")))
+
+    now = asof_rates(facts.where("newest").drop("newest", "reported"), reduced_rates(spark, source_dir), bounds=bounds).select(
         "user_id", F.to_date("ts").alias("day"), F.lit(0).cast("decimal(37,12)").alias("reported"), value.alias("current"),
-        F.when(F.col("first_loaded") >= close, value).alias("late"))
+        F.when(F.col("is_late"), value).alias("late"))
 
     # What could be seen just before the close.
-    then = _versions(read_transactions(spark, source_dir)).where("ts is not null and amount is not null").where(_known_at(close))
-    then = stamp_on_arrival(then.select("user_id", "ts", "currency", "amount", (close - F.expr("interval 1 microsecond")).alias("loaded_at")),
-                            rates, bounds=bounds)
+    then = stamp_on_arrival(facts.where("reported").select(
+        "user_id", "ts", "currency", "amount", (close - F.expr("interval 1 microsecond")).alias("loaded_at")), rates, bounds=bounds)
     quotes = _versions(gbp_quotes(rates)).select(F.col("id").alias("_rate_id"), "rate", "loaded_at", "replaced_at")
     key = F.coalesce("er_id", -1 - F.pmod(F.xxhash64("user_id", "ts", "amount"), F.lit(1 << 20)))
     then = then.drop("loaded_at").withColumns({"_key": key, "_close": close})
