@@ -17,6 +17,9 @@ from tidemark.plans.nesting import line_file_status
 from tidemark.session import checkpointed, run_output_dir
 from tidemark.sources.json_records import RECORD_MAP, line_records, with_json
 
+# Documents that one task writes, about.
+FILES_PER_TASK = 100
+
 
 def _files(reader, folder: str, names: str) -> DataFrame:
     return reader.option("pathGlobFilter", names).load(folder).withColumn("file_id", F.col("_metadata.file_name"))
@@ -58,7 +61,7 @@ def nest_json_folder(spark: SparkSession, folder: str, levels: Sequence[str]) ->
     ``nested/folder`` in the work folder."""
     records = checkpointed(json_line_files(spark, folder).unionByName(json_array_files(spark, folder)))
     names = F.array(*[F.lit(level) for level in levels])
-    status = line_file_status(records, list(levels))
+    status = checkpointed(line_file_status(records, list(levels)))
     valid = records.join(status.where("status = 'ok'"), "file_id", "left_semi").withColumns(
         {"_path": record_path("record", names), "_leaf": record_leaf("record", names)})
     trees = nest_paths(valid, ["file_id"], "_path", "line_no", "_leaf", len(levels), split_depth=0)
@@ -68,6 +71,8 @@ def nest_json_folder(spark: SparkSession, folder: str, levels: Sequence[str]) ->
         .withColumn("status", F.coalesce("status", F.lit("ok")))
         .select(F.col("file_id").alias("file"), "status",
                 F.when(F.col("status") == "ok", F.coalesce("subtree", F.lit("{}"))).alias("tree")))
-    answers.where("status = 'ok'").select("file", F.col("tree").alias("value")).write.partitionBy("file").text(
-        run_output_dir(spark, "nested", "folder"))
+    documents = answers.where("status = 'ok'").select("file", F.col("tree").alias("value"))
+    # Opening a file takes longer than writing a tree, so tasks are sized by their number of files.
+    tasks = 1 + documents.count() // FILES_PER_TASK
+    documents.repartition(tasks, "file").write.partitionBy("file").text(run_output_dir(spark, "nested", "folder"))
     return answers
