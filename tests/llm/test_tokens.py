@@ -76,6 +76,24 @@ def test_texts_are_encoded_together(library, tokenizer_path, monkeypatch, limit)
         assert together == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("limit", [0, 3, 10_000])
+def test_texts_are_encoded_one_by_one(library, tokenizer_path, monkeypatch, limit):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", limit)
+    encoder = packing._encoder(read_tokenizer(tokenizer_path))
+    texts = [text or "" for text in ODD_TEXTS * 2]
+    found = [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode_all(texts)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_forgotten_words_are_learnt_again(library, tokenizer_path):
+    encoder = packing._encoder(read_tokenizer(tokenizer_path))
+    texts = [text or "" for text in ODD_TEXTS]
+    first = list(encoder.encode_all(texts))
+    encoder.forget()
+    assert set(encoder._known) == set(encoder._special)
+    assert list(encoder.encode_all(texts)) == first
+
+
 def check_packing(rows, documents, library, capacity):
     sequences, pieces = defaultdict(list), defaultdict(list)
     for r in rows:
