@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -45,3 +46,15 @@ def test_clear_languages_stay(spark, docs):
 def test_secrets_are_masked(spark, docs):
     texts = {r.doc_id: r for r in corpus_pipeline.mask_secrets(spark, docs.where("doc_id > 3"), "").collect()}
     assert "hunter2" not in texts[4].text and texts[4].n_chars == len(texts[4].text)
+
+
+def test_stages_send_texts_in_small_batches(spark, docs):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    for _, stage in STAGES:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        stage(spark, docs.limit(0), "")
+        assert max(r["size"] for r in texts.mapInArrow(sizes, "size long").collect()) < 5_000_000
